@@ -1,4 +1,12 @@
-"""Query callables of (spark, sf_dir) over the library, with the parameters the checks use."""
+"""Ready-to-run jobs over a store folder.
+
+Each function takes a SparkSession and the folder holding the store tables
+(one Parquet dataset per table, see :mod:`logsieve.sources.store`) and
+returns the job's result as a lazy DataFrame.  Jobs that persist tables
+(tagging manifests, ingested logs, quarantines, incremental state) write
+under the session's shared checkpoint folder, one stable sub-folder per job
+and store, so a rerun replaces the previous output.
+"""
 
 from __future__ import annotations
 
@@ -247,6 +255,3 @@ def approx_top_descriptions(spark, sf_dir):
 def approx_description_length_quantiles(spark, sf_dir):
     return approx.approx_description_length_quantiles(_store(spark, sf_dir))
 
-
-def oracle_sql() -> dict[str, str]:
-    return {}

@@ -130,10 +130,31 @@ def _case(loader: Column, branches: list[tuple[str, Column]], default: Column |
     return expr.otherwise(default) if default is not None else expr
 
 
-def _delimited_fields(spec: LoaderSpec, line: Column) -> dict[str, Column]:
-    """Fields of a separator-delimited line: split at most fixed+1 times, rest verbatim."""
+# Intermediate columns computed once per record before the fields are cut:
+# the limited split of a delimited line and the parsed value of a JSON line.
+PARTS = "_parts"
+JSON_VALUE = "_json"
+
+
+def text_split_exprs(registry: Registry, loader: Column, line: Column) -> dict[str, Column]:
+    """First decode stage: split or parse each line once, by its loader.
+
+    Keeping these as their own columns lets every field below refer to them
+    without repeating the split or the JSON parse in generated code.
+    """
+    delimited = [s for s in registry.of_type("text") if s.is_delimited]
+    parts = _case(
+        loader,
+        [(s.name, F.split(line, re.escape(s.separator), int(s.fixed_fields) + 1)) for s in delimited],
+    )
+    json_names = registry.json_loaders()
+    value = F.when(loader.isin(json_names), F.try_parse_json(line)) if json_names else F.lit(None)
+    return {PARTS: parts.cast("array<string>"), JSON_VALUE: value.cast("variant")}
+
+
+def _delimited_fields(spec: LoaderSpec, parts: Column) -> dict[str, Column]:
+    """Fields of a line split at most fixed+1 times; the rest is the description, verbatim."""
     n = int(spec.fixed_fields)
-    parts = F.split(line, re.escape(spec.separator), n + 1)
     ok = F.size(parts) >= n
     d, t, a, r, i = spec.positions[:5]
     out = {
@@ -149,9 +170,8 @@ def _delimited_fields(spec: LoaderSpec, line: Column) -> dict[str, Column]:
     return out
 
 
-def _json_fields(spec: LoaderSpec, line: Column) -> dict[str, Column]:
-    """Fields of a JSON-object line, parsed natively as a variant."""
-    v = F.try_parse_json(line)
+def _json_fields(spec: LoaderSpec, v: Column) -> dict[str, Column]:
+    """Fields of a line parsed as a JSON object; the id must be a JSON integer."""
     is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     keys = dict(zip(FIELDS, spec.json_fields))
 
@@ -174,14 +194,17 @@ def _json_fields(spec: LoaderSpec, line: Column) -> dict[str, Column]:
     return out
 
 
-def text_field_exprs(registry: Registry, loader: Column, line: Column) -> dict[str, Column]:
-    """Six text fields and fields_ok for any built-in text loader, as CASE expressions."""
+def text_field_exprs(registry: Registry, loader: Column) -> dict[str, Column]:
+    """Second decode stage: six text fields and fields_ok as CASE expressions over the loader.
+
+    Refers to the columns made by :func:`text_split_exprs`.
+    """
     per_loader = {}
     for spec in registry.of_type("text"):
         if spec.is_json:
-            per_loader[spec.name] = _json_fields(spec, line)
+            per_loader[spec.name] = _json_fields(spec, F.col(JSON_VALUE))
         elif spec.is_delimited:
-            per_loader[spec.name] = _delimited_fields(spec, line)
+            per_loader[spec.name] = _delimited_fields(spec, F.col(PARTS))
     out = {}
     for f_name in (*FIELDS, "fields_ok"):
         out[f_name] = _case(loader, [(n, e[f_name]) for n, e in per_loader.items()])

@@ -20,7 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsieve.functions.columns import parse_action_id, parse_log_date, strip_one_cr, tag_of_meta
-from logsieve.operators.loaders import FIELDS, Registry, load_registry, parquet_field_exprs, text_field_exprs
+from logsieve.operators.loaders import (
+    FIELDS,
+    Registry,
+    load_registry,
+    parquet_field_exprs,
+    text_field_exprs,
+    text_split_exprs,
+)
 from logsieve.operators.positions import BLOCK, OFFSET, block_offsets, rank_in_blocks, with_block
 from logsieve.sources.store import LogStore
 
@@ -103,12 +110,14 @@ def conform(df: DataFrame, json_loaders: list[str] | None = None) -> DataFrame:
     not a 32-bit decimal, or its date is not a real yyyy-[m]m-[d]d date.  A
     malformed record keeps none of its values.
     """
-    date = parse_log_date(F.col("date_text"))
-    aid = parse_action_id(F.col("action_id_text"))
+    parsed = df.select(
+        "*",
+        parse_log_date(F.col("date_text")).alias("_date"),
+        parse_action_id(F.col("action_id_text")).alias("_aid"),
+    )
     bad_fields = ~F.col("fields_ok")
-    bad_id = F.col("action_id_text").isNotNull() & aid.isNull()
-    bad_date = F.col("date_text").isNotNull() & date.isNull()
-    malformed = bad_fields | bad_id | bad_date
+    bad_id = F.col("action_id_text").isNotNull() & F.col("_aid").isNull()
+    bad_date = F.col("date_text").isNotNull() & F.col("_date").isNull()
     is_json = F.col("loader").isin(json_loaders) if json_loaders else F.lit(False)
     reason = (
         F.when(bad_fields & is_json, F.lit("bad_json"))
@@ -116,17 +125,18 @@ def conform(df: DataFrame, json_loaders: list[str] | None = None) -> DataFrame:
         .when(bad_id, F.lit("bad_action_id"))
         .when(bad_date, F.lit("bad_date"))
     )
-    good = ~malformed
-    return df.select(
-        "*",
-        F.when(good, date).alias("Date"),
+    flagged = parsed.withColumn("reason", reason).withColumn("malformed", F.col("reason").isNotNull())
+    good = ~F.col("malformed")
+    return flagged.select(
+        *[c for c in df.columns],
+        F.when(good, F.col("_date")).alias("Date"),
         F.when(good, F.col("time_text")).alias("Time"),
         F.when(good, F.col("action_text")).alias("Action"),
         F.when(good, F.col("role_text")).alias("Role"),
-        F.when(good, aid).alias("ActionID"),
+        F.when(good, F.col("_aid")).alias("ActionID"),
         F.when(good, F.col("description_text")).alias("Description"),
-        malformed.alias("malformed"),
-        reason.alias("reason"),
+        "malformed",
+        "reason",
     )
 
 
@@ -150,8 +160,9 @@ def _text_records(store, objects, registry, bounded):
     recs, offsets = positioned_lines(store, objects, registry, bounded)
     builtin = [s.name for s in registry.of_type("text") if s.is_json or s.is_delimited]
     recs = recs.filter(F.col("loader").isin(builtin))
-    fields = text_field_exprs(registry, F.col("loader"), F.col("line"))
-    out = _with_fields(recs.withColumn("seq", F.col("row_index")).withColumn("raw", F.col("line")), fields)
+    split = _with_fields(recs, text_split_exprs(registry, F.col("loader"), F.col("line")))
+    fields = text_field_exprs(registry, F.col("loader"))
+    out = _with_fields(split.withColumn("seq", F.col("row_index")).withColumn("raw", F.col("line")), fields)
     return out.select(*RECORD_COLUMNS), offsets
 
 
