@@ -43,7 +43,8 @@ PREFILTER_MAX_OBJECTS = 1_000_000
 
 
 def registry_of(store: LogStore) -> Registry:
-    return load_registry(store.loaders)
+    """The store's loader registry plus user loaders, read once per store handle."""
+    return store.registry(load_registry)
 
 
 def tagged_objects(store: LogStore) -> DataFrame:
@@ -66,11 +67,16 @@ def prepared_lines(store: LogStore) -> DataFrame:
 
 
 def _restrict(df: DataFrame, objects: DataFrame, bounded: bool | None) -> DataFrame:
-    """Drop rows of unselected objects early when the selection is provably small."""
+    """Drop rows of unselected objects early when the selection is provably small.
+
+    The selection is broadcast only after counting shows it holds at most
+    PREFILTER_MAX_OBJECTS ids (8 bytes each); beyond that the decode join on
+    (object, block) drops the other rows instead, with no broadcast.
+    """
     if bounded is None:
         bounded = objects.limit(PREFILTER_MAX_OBJECTS + 1).count() <= PREFILTER_MAX_OBJECTS
     if bounded:
-        return df.join(F.broadcast(objects.select("object_id").distinct()), "object_id", "left_semi")
+        return df.join(F.broadcast(objects.select("object_id")), "object_id", "left_semi")
     return df
 
 

@@ -68,6 +68,17 @@ class LogStore:
         self.spark = spark
         self.base = base.rstrip("/")
         self.options = options
+        self._registry = None
+
+    def registry(self, build):
+        """The loader registry built from the loader table, kept for this handle.
+
+        The loader table is fixed and small; reading it once per handle keeps
+        every job over the handle on the same registry.
+        """
+        if self._registry is None:
+            self._registry = build(self.loaders)
+        return self._registry
 
     def table(self, name: str) -> DataFrame:
         reader = self.spark.read
