@@ -13,9 +13,11 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logsieve import open_store
 from logsieve.operators import catalog as cat
+from logsieve.operators.records import LOG_COLUMNS
 from logsieve.plans import approx, ingest, loads, notifications, reads, reports
 from logsieve.sources.workspace import job_folder
 
@@ -255,3 +257,68 @@ def approx_top_descriptions(spark, sf_dir):
 def approx_description_length_quantiles(spark, sf_dir):
     return approx.approx_description_length_quantiles(_store(spark, sf_dir))
 
+
+
+def write_parquet_log(spark, sf_dir):
+    """Rewrite the valid log as tagged Parquet log objects and read them back by position."""
+    from logsieve.sources.files import read_parquet_log_files
+    from logsieve.sources.files import write_parquet_log as write_objects
+
+    log = ingest.union_sources(_store(spark, sf_dir)).select(*LOG_COLUMNS)
+    manifest = write_objects(log, job_folder(spark, "write_parquet_log", sf_dir))
+    return read_parquet_log_files(spark, manifest)
+
+
+def store_options(spark, sf_dir):
+    """Objects listed through a store opened with explicit endpoint and credentials.
+
+    The endpoint and keys come from the session settings
+    ``logsieve.store.endpoint``, ``logsieve.store.accesskey`` and
+    ``logsieve.store.secretkey``; on a local filesystem store without keys
+    the read is anonymous.  Every table read of the store carries them.
+    """
+    from logsieve.sources.store import StoreOptions
+
+    endpoint = spark.conf.get("logsieve.store.endpoint", None) or sf_dir
+    access = spark.conf.get("logsieve.store.accesskey", None) or "anonymous"
+    secret = spark.conf.get("logsieve.store.secretkey", None) or "anonymous"
+    options = StoreOptions(endpoint, access, secret)
+    store = open_store(spark, sf_dir, options)
+    return store.objects.select(
+        "object_id",
+        "bucket",
+        "key",
+        "size_bytes",
+        F.lit(options.endpoint).alias("endpoint"),
+        F.lit(options.accesskey).alias("accesskey"),
+    )
+
+
+def catalog_upsert_stream(spark, sf_dir):
+    """Stream the store's notifications into the upserted catalog table and return it."""
+    from logsieve.streaming.catalog import run_catalog_upsert
+
+    return run_catalog_upsert(spark, f"{sf_dir}/store_notifications.parquet", job_folder(spark, "catalog_upsert_stream", sf_dir))
+
+
+def windowed_object_events_stream(spark, sf_dir):
+    """Hourly object creations, removals and bytes created per bucket, from the notification stream."""
+    from logsieve.streaming.windows import object_event_windows
+
+    return object_event_windows(
+        spark, f"{sf_dir}/store_notifications.parquet", job_folder(spark, "windowed_object_events_stream", sf_dir)
+    )
+
+
+def windowed_action_counts_stream(spark, sf_dir):
+    """Hourly action counts by record time as log objects appear in the listing."""
+    from logsieve.streaming.windows import action_count_windows
+
+    return action_count_windows(_store(spark, sf_dir), job_folder(spark, "windowed_action_counts_stream", sf_dir))
+
+
+def incremental_ingest_from_notifications(spark, sf_dir):
+    """Keep the log table current from the notification stream: decode created objects, drop removed ones."""
+    from logsieve.streaming.ingest import run_incremental_ingest
+
+    return run_incremental_ingest(_store(spark, sf_dir), job_folder(spark, "incremental_ingest", sf_dir))

@@ -15,6 +15,82 @@ from logsieve.functions.columns import bucket_of, key_of, tag_of_meta
 from logsieve.sources.store import LogStore
 
 
+# SQL statements of the catalog jobs over the store tables registered as
+# views under their own names.  They state each job's result independently
+# of the DataFrame code and are used to check it.
+
+OBJECT_TAGS_SQL = """
+WITH t AS (
+  SELECT object_id, bucket, key,
+         list_filter(meta, lambda e: e.name = 'X-Amz-Meta-User.datasourceclass')[1].value AS tag
+  FROM store_objects
+)
+SELECT object_id, bucket, key, tag,
+       coalesce(tag IN (SELECT loader FROM loaders), false) AS known
+FROM t
+"""
+
+SKIP_UNTAGGED_SQL = """
+SELECT object_id, bucket, key, tag
+FROM (SELECT object_id, bucket, key,
+             list_filter(meta, lambda e: e.name = 'X-Amz-Meta-User.datasourceclass')[1].value AS tag
+      FROM store_objects)
+WHERE tag IS NOT NULL
+"""
+
+EXCLUDED_OBJECTS_SQL = """
+SELECT object_id, bucket, key, size_bytes
+FROM store_objects
+WHERE coalesce(len(list_filter(meta, lambda e: e.name = 'X-Amz-Meta-User.datasourceclass')), 0) = 0
+"""
+
+LIST_APP_PREFIX_SQL = """
+SELECT object_id, bucket, key, size_bytes
+FROM store_objects
+WHERE bucket = 'weblogs' AND starts_with(key, 'app')
+"""
+
+HIDDEN_AND_EMPTY_OBJECTS_SQL = """
+WITH t AS (
+  SELECT object_id, bucket, key,
+         len(list_filter(string_split(key, '/'), lambda s: starts_with(s, '_') OR starts_with(s, '.'))) > 0 AS hidden,
+         size_bytes = 0 AS empty,
+         list_filter(meta, lambda e: e.name = 'X-Amz-Meta-User.datasourceclass')[1].value AS tag
+  FROM store_objects
+)
+SELECT * FROM t WHERE hidden OR empty
+"""
+
+RESOLVE_READ_TYPE_SQL = """
+WITH t AS (
+  SELECT object_id, key,
+         list_filter(meta, lambda e: e.name = 'X-Amz-Meta-User.datasourceclass')[1].value AS tag
+  FROM store_objects
+)
+SELECT t.object_id, t.key, t.tag,
+       coalesce(l.read_type, CASE WHEN ends_with(t.key, '.parquet') THEN 'parquet' ELSE 'text' END) AS read_type,
+       CASE WHEN l.read_type IS NOT NULL THEN 'loader' ELSE 'extension' END AS source
+FROM t LEFT JOIN loaders l ON l.loader = t.tag
+"""
+
+DUPLICATE_OBJECTS_BY_ETAG_SQL = """
+SELECT object_id, bucket, key, etag,
+       count(*) OVER (PARTITION BY etag) AS copies,
+       min(object_id) OVER (PARTITION BY etag) AS first_object_id
+FROM store_objects
+QUALIFY copies >= 2
+"""
+
+TAG_OBJECTS_SQL = """
+WITH m AS (
+  SELECT o.object_id, r.loader, r.rule_id,
+         row_number() OVER (PARTITION BY o.object_id ORDER BY r.priority, r.rule_id) AS rn
+  FROM store_objects o JOIN tag_rules r ON r.enabled AND regexp_matches(o.key, r.pattern)
+)
+SELECT o.object_id, o.bucket, o.key, m.loader, m.rule_id
+FROM store_objects o LEFT JOIN m ON m.object_id = o.object_id AND m.rn = 1
+"""
+
 def object_tags(store: LogStore) -> DataFrame:
     """object_id, bucket, key, tag, known: the loader tag from user metadata."""
     names = F.broadcast(store.loaders.select(F.col("loader").alias("_known_name")).distinct())
