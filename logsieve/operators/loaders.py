@@ -93,6 +93,20 @@ def register_loader(name: str, read_type: str, transform: Callable[[DataFrame],
     _USER_LOADERS[name] = (read_type, transform)
 
 
+def register_object_loader(name: str, parse) -> None:
+    """Register a loader that parses records in Python, a batch at a time.
+
+    ``parse`` receives a pandas Series of record texts (lines of an object, in
+    order, header and blank lines already removed) and returns a pandas
+    DataFrame with the six text fields of :data:`FIELDS` and a boolean
+    ``fields_ok``, one row per input record.  It runs inside Arrow-batched
+    ``mapInPandas`` tasks over the records, which Spark spreads over the
+    cluster like any other scan; use it for formats that column
+    expressions cannot cut.
+    """
+    _USER_LOADERS[name] = ("object", parse)
+
+
 def unregister_loader(name: str) -> None:
     _USER_LOADERS.pop(name, None)
 

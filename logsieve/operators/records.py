@@ -182,6 +182,27 @@ def _parquet_records(store, objects, registry, bounded):
     return out.select(*RECORD_COLUMNS), offsets
 
 
+_PARSED_SCHEMA = (
+    "object_id bigint, loader string, row_index bigint, seq bigint, _blk bigint, line string, "
+    + ", ".join(f"{f} string" for f in FIELDS)
+    + ", fields_ok boolean"
+)
+
+
+def _parse_in_batches(records: DataFrame, parse) -> DataFrame:
+    """Run a Python record parser over Arrow batches of records."""
+
+    def run(batches):
+        for batch in batches:
+            fields = parse(batch["line"]).reset_index(drop=True)
+            out = batch.reset_index(drop=True)
+            for name in (*FIELDS, "fields_ok"):
+                out[name] = fields[name]
+            yield out
+
+    return records.mapInPandas(run, _PARSED_SCHEMA)
+
+
 def _user_records(store, objects, registry, bounded):
     """Records of objects tagged with a user-registered loader, decoded by its transform."""
     parts = []
@@ -191,6 +212,10 @@ def _user_records(store, objects, registry, bounded):
             recs, offsets = positioned_lines(store, objs, registry, bounded)
             base = recs.select("object_id", "loader", "row_index", F.col("row_index").alias("seq"), BLOCK, "line")
             decoded = transform(base).withColumn("raw", F.col("line"))
+        elif read_type == "object":
+            recs, offsets = positioned_lines(store, objs, registry, bounded)
+            base = recs.select("object_id", "loader", "row_index", F.col("row_index").alias("seq"), BLOCK, "line")
+            decoded = _parse_in_batches(base, transform).withColumn("raw", F.col("line"))
         else:
             recs, offsets = positioned_rows(store, objs, bounded)
             names = store.footers.select("object_id", "column_names")
