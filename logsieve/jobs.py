@@ -322,3 +322,11 @@ def incremental_ingest_from_notifications(spark, sf_dir):
     from logsieve.streaming.ingest import run_incremental_ingest
 
     return run_incremental_ingest(_store(spark, sf_dir), job_folder(spark, "incremental_ingest", sf_dir))
+
+
+def format_source(spark, sf_dir):
+    """The prefix read 'weblogs/app/api/' through the named data source ``tagged_logs``."""
+    from logsieve.sources.datasource import register
+
+    register(spark)
+    return spark.read.format("tagged_logs").option("store", sf_dir).load("weblogs/app/api/")

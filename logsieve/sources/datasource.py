@@ -1,0 +1,252 @@
+"""The tagged-log read as a named Spark data source, ``tagged_logs``.
+
+Registered with :func:`register`, the source serves
+
+    spark.read.format("tagged_logs").option("store", folder).load("bucket/prefix")
+    spark.read.format("tagged_logs").option("store", folder)
+         .option("readMode", "specific").load("bucket/key1,bucket/key2")
+    CREATE TEMPORARY VIEW logs USING tagged_logs OPTIONS (store '...', path '...')
+
+and returns the six log columns under the truncate policy, like
+:func:`logsieve.plans.reads.scan_prefix` and the list reads.
+
+A Python data source cannot hand Spark a native plan, so this path decodes
+on executors with pandas, one input partition per group of objects, and gets
+no column pruning.  The DataFrame functions in :mod:`logsieve.plans.reads`
+remain the fast path; this source exists for tools that can only name a
+format.  Only the declarative built-in loaders (delimited, JSON-line and
+positional Parquet) are supported here.
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+TAG = "X-Amz-Meta-User.datasourceclass"
+SCHEMA = "Date date, Time string, Action string, Role string, ActionID int, Description string"
+OBJECTS_PER_PARTITION = 64
+
+
+class ReadFailure(RuntimeError):
+    """A read that cannot be served: missing bucket or object, or unknown loader."""
+
+
+def _tag(meta) -> str | None:
+    for entry in meta if meta is not None else []:
+        if entry["name"] == TAG:
+            return entry["value"]
+    return None
+
+
+class ObjectGroup(InputPartition):
+    def __init__(self, objects: list[tuple[int, str]]):
+        self.objects = objects
+
+
+class TaggedLogReader(DataSourceReader):
+    def __init__(self, options: dict):
+        self.store = options["store"].rstrip("/")
+        self.path = options.get("path", "")
+        self.mode = options.get("readmode")
+        self.per_partition = int(options.get("objectsperpartition", OBJECTS_PER_PARTITION))
+
+    def _listing(self, columns, filters=None):
+        import pyarrow.parquet as pq
+
+        return pq.read_table(f"{self.store}/store_objects.parquet", columns=columns, filters=filters).to_pylist()
+
+    def _loaders(self) -> dict:
+        import pyarrow.parquet as pq
+
+        return {r["loader"]: r for r in pq.read_table(f"{self.store}/loaders.parquet").to_pylist()}
+
+    def _buckets(self) -> set[str]:
+        import pyarrow.parquet as pq
+
+        return set(pq.read_table(f"{self.store}/buckets.parquet", columns=["bucket"]).column(0).to_pylist())
+
+    def partitions(self):
+        loaders = self._loaders()
+        buckets = self._buckets()
+        selected: list[tuple[int, str]] = []
+        if self.mode == "specific":
+            entries = [e.strip() for e in self.path.split(",")]
+            wanted = {tuple(e.split("/", 1)) if "/" in e else (e, "") for e in entries}
+            rows = self._listing(["object_id", "bucket", "key", "meta"], [("bucket", "in", sorted({b for b, _ in wanted}))])
+            by_key = {(r["bucket"], r["key"]): r for r in rows}
+            for e in entries:
+                bucket, _, key = e.partition("/")
+                if bucket not in buckets:
+                    raise ReadFailure(f"bucket {bucket!r} does not exist")
+                row = by_key.get((bucket, key))
+                if row is None:
+                    raise ReadFailure(f"object {e!r} does not exist")
+                tag = _tag(row["meta"])
+                if tag is None:
+                    continue
+                if tag not in loaders:
+                    raise ReadFailure(f"object {e!r} names unknown loader {tag!r}")
+                selected.append((row["object_id"], tag))
+        else:
+            bucket, _, prefix = self.path.strip().partition("/")
+            if bucket not in buckets:
+                raise ReadFailure(f"bucket {bucket!r} does not exist")
+            rows = self._listing(["object_id", "bucket", "key", "meta"], [("bucket", "=", bucket)])
+            for row in sorted(rows, key=lambda r: r["key"]):
+                if not row["key"].startswith(prefix):
+                    continue
+                tag = _tag(row["meta"])
+                if tag is None:
+                    continue
+                if tag not in loaders:
+                    raise ReadFailure(f"object {bucket}/{row['key']} names unknown loader {tag!r}")
+                selected.append((row["object_id"], tag))
+        step = self.per_partition
+        return [ObjectGroup(selected[i : i + step]) for i in range(0, len(selected), step)] or [ObjectGroup([])]
+
+    def read(self, partition: ObjectGroup):
+        import pyarrow as pa
+
+        if not partition.objects:
+            return
+        loaders = self._loaders()
+        ids = sorted({oid for oid, _ in partition.objects})
+        lines = _content(f"{self.store}/object_lines.parquet", ids, ["object_id", "line_no", "line"], "line_no")
+        rows = _content(f"{self.store}/parquet_rows.parquet", ids, ["object_id", "row_index", "vals"], "row_index")
+        for oid, tag in partition.objects:
+            spec = loaders[tag]
+            if spec["read_type"] == "parquet":
+                recs = rows.get(oid)
+                fields = _parquet_fields(recs["vals"]) if recs is not None else None
+            else:
+                recs = lines.get(oid)
+                fields = _text_fields(spec, recs["line"]) if recs is not None else None
+            if fields is None:
+                continue
+            typed = _typed(fields)
+            if len(typed):
+                yield pa.RecordBatch.from_pandas(typed, preserve_index=False)
+
+
+def _content(path: str, ids: list[int], columns: list[str], order: str):
+    """Per object id, its content rows in order, read with a pushed-down id filter."""
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(path, columns=columns, filters=[("object_id", "in", ids)])
+    frame = table.to_pandas().drop_duplicates(["object_id", order]).sort_values(["object_id", order])
+    return {oid: grp for oid, grp in frame.groupby("object_id", sort=False)}
+
+
+def _text_fields(spec: dict, raw):
+    import pandas as pd
+
+    text = raw.str.replace(r"\r\Z", "", regex=True)
+    text = text[text != ""].reset_index(drop=True)
+    if spec["has_header"]:
+        text = text.iloc[1:].reset_index(drop=True)
+    if spec["json_fields"] is not None:
+        return pd.DataFrame([_json_record(spec["json_fields"], line) for line in text])
+    n = int(spec["fixed_fields"])
+    parts = text.str.split(spec["separator"], n=n, regex=False)
+    ok = parts.str.len() >= n
+    valid = parts.where(ok)
+    d, t, a, r, i = spec["positions"][:5]
+    desc = valid.str.get(n)
+    return pd.DataFrame(
+        {
+            "date": valid.str.get(d),
+            "time": valid.str.get(t),
+            "action": valid.str.get(a),
+            "role": valid.str.get(r),
+            "id": valid.str.get(i),
+            "desc": desc.where(desc.notna() | ~ok, ""),
+            "ok": ok,
+        }
+    )
+
+
+def _json_text(value):
+    if value is None or isinstance(value, str):
+        return value
+    return json.dumps(value)
+
+
+def _json_record(keys, line: str) -> dict:
+    bad = {"date": None, "time": None, "action": None, "role": None, "id": None, "desc": None, "ok": False}
+    try:
+        obj = json.loads(line)
+    except ValueError:
+        return bad
+    if not isinstance(obj, dict):
+        return bad
+    d, t, a, r, i, m = keys
+    ident = obj.get(i)
+    if ident is not None and (isinstance(ident, bool) or not isinstance(ident, int)):
+        return bad
+    return {
+        "date": _json_text(obj.get(d)),
+        "time": _json_text(obj.get(t)),
+        "action": _json_text(obj.get(a)),
+        "role": _json_text(obj.get(r)),
+        "id": None if ident is None else str(ident),
+        "desc": _json_text(obj.get(m)),
+        "ok": True,
+    }
+
+
+def _parquet_fields(vals):
+    import pandas as pd
+
+    records = [list(v) for v in vals]
+    ok = [len(v) >= 6 for v in records]
+    cols = [[v[k] if good else None for v, good in zip(records, ok)] for k in range(6)]
+    return pd.DataFrame(
+        {"date": cols[0], "time": cols[1], "action": cols[2], "role": cols[3], "id": cols[4], "desc": cols[5], "ok": ok}
+    )
+
+
+def _typed(fields):
+    """Typed log rows of one object's records, cut at its first malformed record."""
+    import pandas as pd
+
+    date_text = fields["date"]
+    id_text = fields["id"]
+    dates = pd.to_datetime(date_text, format="%Y-%m-%d", errors="coerce")
+    date_ok = date_text.isna() | (date_text.str.fullmatch(r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", na=False) & dates.notna())
+    id_syntax = id_text.str.fullmatch(r"[+-]?[0-9]+", na=False)
+    ids = pd.to_numeric(id_text.where(id_syntax), errors="coerce")
+    id_ok = id_text.isna() | (id_syntax & ids.between(-(2**31), 2**31 - 1))
+    good = fields["ok"].astype(bool) & date_ok & id_ok
+    bad_at = (~good).to_numpy().nonzero()[0]
+    keep = int(bad_at[0]) if len(bad_at) else len(fields)
+    head = fields.iloc[:keep]
+    return pd.DataFrame(
+        {
+            "Date": dates.iloc[:keep].dt.date,
+            "Time": head["time"],
+            "Action": head["action"],
+            "Role": head["role"],
+            "ActionID": ids.iloc[:keep].astype("Int32"),
+            "Description": head["desc"],
+        }
+    )
+
+
+class TaggedLogSource(DataSource):
+    """``tagged_logs``: the six-column log of a store folder, by prefix or explicit list."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "tagged_logs"
+
+    def schema(self) -> str:
+        return SCHEMA
+
+    def reader(self, schema) -> DataSourceReader:
+        return TaggedLogReader(self.options)
+
+
+def register(spark) -> None:
+    spark.dataSource.register(TaggedLogSource)

@@ -1,0 +1,44 @@
+"""The named data source returns what the DataFrame reads return."""
+
+from __future__ import annotations
+
+from collections import Counter
+
+import pytest
+
+from logsieve import open_store
+from logsieve.plans import reads
+from logsieve.sources.datasource import register
+
+
+def _bag(df):
+    return Counter(tuple(r) for r in df.collect())
+
+
+def test_prefix_read_through_reader_and_sql(spark, small_store_dir):
+    register(spark)
+    direct = reads.scan_prefix(open_store(spark, small_store_dir), "weblogs/app/api/").drop("object_id", "row_index")
+    named = spark.read.format("tagged_logs").option("store", small_store_dir).load("weblogs/app/api/")
+    assert named.columns == direct.columns
+    assert _bag(named) == _bag(direct)
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY VIEW api_logs USING tagged_logs OPTIONS (store '{small_store_dir}', path 'weblogs/app/api/')"
+    )
+    assert _bag(spark.table("api_logs")) == _bag(direct)
+
+
+def test_list_read_repeats_entries(spark, small_store_dir):
+    register(spark)
+    store = open_store(spark, small_store_dir)
+    objs = reads.select_prefix(store, "weblogs/app/api/").orderBy("key").limit(2).collect()
+    keys = [f"weblogs/{r['key']}" for r in objs]
+    path = ", ".join([keys[0], keys[1], keys[0]])
+    named = spark.read.format("tagged_logs").option("store", small_store_dir).option("readMode", "specific").load(path)
+    one = {k: _bag(reads.scan_prefix(store, k).drop("object_id", "row_index")) for k in keys}
+    assert _bag(named) == one[keys[0]] + one[keys[1]] + one[keys[0]]
+
+
+def test_missing_bucket_fails(spark, small_store_dir):
+    register(spark)
+    with pytest.raises(Exception, match="does not exist"):
+        spark.read.format("tagged_logs").option("store", small_store_dir).load("no-such-bucket/x").collect()
