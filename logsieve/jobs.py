@@ -330,3 +330,35 @@ def format_source(spark, sf_dir):
 
     register(spark)
     return spark.read.format("tagged_logs").option("store", sf_dir).load("weblogs/app/api/")
+
+
+def duplicate_object_groups(spark, sf_dir):
+    """Objects that are copies or partial copies of each other, grouped transitively."""
+    from logsieve.plans.mining import duplicate_object_groups as groups
+
+    return groups(_store(spark, sf_dir))
+
+
+def sniff_object_format(spark, sf_dir):
+    """Per text object, the registered text loader that decodes it best and whether its tag agrees."""
+    from logsieve.plans.mining import sniff_object_format as sniff
+
+    return sniff(_store(spark, sf_dir))
+
+
+def suggest_loader_for_untagged(spark, sf_dir):
+    """Loader suggestions for untagged objects, learned from tagged ones and written as a proposal."""
+    from logsieve.plans.mining import suggest_loader_for_untagged as suggest
+    from logsieve.plans.mining import write_suggestions
+
+    store = _store(spark, sf_dir)
+    suggestions = suggest(store)
+    write_suggestions(store, suggestions, job_folder(spark, "loader_suggestions", sf_dir))
+    return suggestions
+
+
+def log_template_mining(spark, sf_dir):
+    """Records per message template of the log's descriptions, variable parts masked."""
+    from logsieve.plans.mining import log_template_mining as mine
+
+    return mine(_store(spark, sf_dir))
