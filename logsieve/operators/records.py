@@ -80,18 +80,28 @@ def _restrict(df: DataFrame, objects: DataFrame, bounded: bool | None) -> DataFr
     return df
 
 
-def positioned_lines(store: LogStore, objects: DataFrame, registry: Registry, bounded: bool | None = None):
+def positioned_lines(
+    store: LogStore, objects: DataFrame, registry: Registry, bounded: bool | None = None, decode=None
+):
     """Prepared lines of the given text objects with their record position.
 
     Returns (records, offsets): records carry object_id, loader, line_no,
     row_index (position among records, a header line removed), line and the
     block column; offsets is the small (object, block) table, reused by
     truncation so that it never reshuffles the records.
+
+    ``decode``, when given, is applied to the lines before they are ranked.
+    Columns it computes there are plain inputs of the ranking window, so a
+    later filter on them stays above the window instead of being rewritten
+    into a copy of the whole decode expression.
     """
     sel = objects.select("object_id", "loader")
     blocked = with_block(_restrict(prepared_lines(store), sel, bounded), "line_no")
     offsets = block_offsets(blocked, "object_id").join(sel, "object_id")
-    ranked = rank_in_blocks(blocked.join(offsets, ["object_id", BLOCK]), "object_id", "line_no", "_pos")
+    joined = blocked.join(offsets, ["object_id", BLOCK])
+    if decode is not None:
+        joined = decode(joined)
+    ranked = rank_in_blocks(joined, "object_id", "line_no", "_pos")
     header = F.col("loader").isin(registry.header_loaders()) if registry.header_loaders() else F.lit(False)
     recs = ranked.filter(~(header & (F.col("_pos") == 0))).withColumn(
         "row_index", F.col("_pos") - F.when(header, 1).otherwise(0)
@@ -99,13 +109,19 @@ def positioned_lines(store: LogStore, objects: DataFrame, registry: Registry, bo
     return recs.drop("_pos", OFFSET), offsets.select("object_id", BLOCK)
 
 
-def positioned_rows(store: LogStore, objects: DataFrame, bounded: bool | None = None):
-    """Parquet rows of the given objects with their dense position ``seq``."""
+def positioned_rows(store: LogStore, objects: DataFrame, bounded: bool | None = None, decode=None):
+    """Parquet rows of the given objects with their dense position ``seq``.
+
+    ``decode`` is applied before ranking, as in :func:`positioned_lines`.
+    """
     sel = objects.select("object_id", "loader")
     rows = store.rows.select("object_id", "row_index", "vals")
     blocked = with_block(_restrict(rows, sel, bounded), "row_index")
     offsets = block_offsets(blocked, "object_id").join(sel, "object_id")
-    ranked = rank_in_blocks(blocked.join(offsets, ["object_id", BLOCK]), "object_id", "row_index", "seq")
+    joined = blocked.join(offsets, ["object_id", BLOCK])
+    if decode is not None:
+        joined = decode(joined)
+    ranked = rank_in_blocks(joined, "object_id", "row_index", "seq")
     return ranked.drop(OFFSET), offsets.select("object_id", BLOCK)
 
 
@@ -162,24 +178,33 @@ RECORD_COLUMNS = (
 )
 
 
+RECORD_OUTPUT = (*RECORD_COLUMNS, *LOG_COLUMNS, "malformed", "reason")
+
+
 def _text_records(store, objects, registry, bounded):
-    recs, offsets = positioned_lines(store, objects, registry, bounded)
     builtin = [s.name for s in registry.of_type("text") if s.is_json or s.is_delimited]
-    recs = recs.filter(F.col("loader").isin(builtin))
-    split = _with_fields(recs, text_split_exprs(registry, F.col("loader"), F.col("line")))
-    fields = text_field_exprs(registry, F.col("loader"))
-    out = _with_fields(split.withColumn("seq", F.col("row_index")).withColumn("raw", F.col("line")), fields)
-    return out.select(*RECORD_COLUMNS), offsets
+
+    def decode(lines: DataFrame) -> DataFrame:
+        lines = lines.filter(F.col("loader").isin(builtin)).withColumn("raw", F.col("line"))
+        split = _with_fields(lines, text_split_exprs(registry, F.col("loader"), F.col("line")))
+        fields = _with_fields(split, text_field_exprs(registry, F.col("loader")))
+        return conform(fields.drop("_parts", "_json"), registry.json_loaders())
+
+    recs, offsets = positioned_lines(store, objects, registry, bounded, decode)
+    return recs.withColumn("seq", F.col("row_index")).select(*RECORD_OUTPUT), offsets
 
 
 def _parquet_records(store, objects, registry, bounded):
-    recs, offsets = positioned_rows(store, objects, bounded)
     builtin = [s.name for s in registry.of_type("parquet")]
-    recs = recs.filter(F.col("loader").isin(builtin))
-    raw = F.array_join(F.transform("vals", lambda x: F.coalesce(x, F.lit(""))), RAW_VALUE_SEPARATOR)
-    fields = parquet_field_exprs(registry, F.col("loader"), F.col("vals"))
-    out = _with_fields(recs.withColumn("raw", raw), fields)
-    return out.select(*RECORD_COLUMNS), offsets
+
+    def decode(rows: DataFrame) -> DataFrame:
+        rows = rows.filter(F.col("loader").isin(builtin))
+        raw = F.array_join(F.transform("vals", lambda x: F.coalesce(x, F.lit(""))), RAW_VALUE_SEPARATOR)
+        fields = _with_fields(rows.withColumn("raw", raw), parquet_field_exprs(registry, F.col("loader"), F.col("vals")))
+        return conform(fields, registry.json_loaders())
+
+    recs, offsets = positioned_rows(store, objects, bounded, decode)
+    return recs.select(*RECORD_OUTPUT), offsets
 
 
 _PARSED_SCHEMA = (
@@ -267,11 +292,11 @@ def decode_records(
         branches.append(_text_records(store, objects, registry, bounded))
     if registry.of_type("parquet"):
         branches.append(_parquet_records(store, objects, registry, bounded))
-    branches.extend(_user_records(store, objects, registry, bounded))
+    for recs, offsets in _user_records(store, objects, registry, bounded):
+        branches.append((conform(recs, registry.json_loaders()).select(*RECORD_OUTPUT), offsets))
 
     out = None
-    for recs, offsets in branches:
-        typed = conform(recs, registry.json_loaders())
+    for typed, offsets in branches:
         if policy == "drop":
             typed = typed.filter(~F.col("malformed"))
         elif policy == "truncate":
