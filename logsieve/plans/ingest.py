@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsieve.operators.catalog import excluded_objects
+from logsieve.operators.positions import BLOCK
 from logsieve.operators.records import (
     LOG_COLUMNS,
     decode_records,
     known_objects,
     registry_of,
     tagged_objects,
+    truncate_records,
 )
 from logsieve.sources.store import LogStore
 
@@ -85,25 +87,30 @@ def ingest_store_logs(store: LogStore, out: str | None = None) -> DataFrame:
     With ``out`` set, writes (replacing earlier runs) the log table, the
     report of untagged objects, the report of unknown loaders and, per
     object, how many records truncation dropped; the log table is then
-    returned as read back from storage.
+    returned as read back from storage.  The content is decoded once: every
+    record with its malformed flag is written to ``out/records``, and both
+    the log and the truncation report are read from that table.
     """
     registry = registry_of(store)
-    recs = decode_records(store, known_objects(store, registry), registry, policy="keep")
-    log = decode_records(store, known_objects(store, registry), registry, policy="truncate")
-    log = log.select(*LOG_TABLE_COLUMNS)
+    objects = known_objects(store, registry)
     if out is None:
-        return log
+        return decode_records(store, objects, registry, policy="truncate").select(*LOG_TABLE_COLUMNS)
     _write(excluded_objects(store), f"{out}/excluded_objects")
     _write(unknown_loader_objects(store), f"{out}/unknown_loaders")
-    kept = log.groupBy("object_id").agg(F.count(F.lit(1)).alias("kept"))
-    dropped = (
-        recs.groupBy("object_id")
-        .agg(F.count(F.lit(1)).alias("records"))
-        .join(kept, "object_id", "left")
-        .select("object_id", "records", (F.col("records") - F.coalesce("kept", F.lit(0))).alias("dropped"))
+    recs = decode_records(store, objects, registry, policy="keep")
+    recs = _write(recs.select(*LOG_TABLE_COLUMNS, "seq", BLOCK, "malformed"), f"{out}/records")
+    per = recs.groupBy("object_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.min(F.when(F.col("malformed"), F.col("seq"))).alias("_first_bad"),
+    )
+    dropped = per.select(
+        "object_id",
+        "records",
+        (F.col("records") - F.coalesce(F.col("_first_bad"), F.col("records"))).alias("dropped"),
     )
     _write(dropped, f"{out}/truncation")
-    return _write(log, f"{out}/log")
+    log = truncate_records(recs, recs.select("object_id", BLOCK).distinct())
+    return _write(log.select(*LOG_TABLE_COLUMNS), f"{out}/log")
 
 
 def ingest_store_logs_strict(store: LogStore, out: str | None = None) -> DataFrame:

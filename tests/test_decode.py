@@ -54,6 +54,23 @@ def test_ingested_log_is_truncated_records(spark, request, store_fixture):
     assert got == expected
 
 
+@pytest.mark.parametrize("store_fixture", STORES)
+def test_written_ingestion_matches_plain_decoder(spark, request, store_fixture, scratch):
+    base = request.getfixturevalue(store_fixture)
+    decoded = bruteforce.decode(base)
+    trunc = bruteforce.truncation(decoded)
+    expected = {k: v[0] for k, v in decoded.items() if k[1] < _kept_row_limit(decoded, trunc, k[0])}
+    out = f"{scratch}/written_ingest_{store_fixture}"
+    rows = ingest.ingest_store_logs(open_store(spark, base), out).collect()
+    got = {(r["object_id"], r["row_index"]): [r["Date"], r["Time"], r["Action"], r["Role"], r["ActionID"], r["Description"]] for r in rows}
+    assert len(rows) == len(got)
+    assert got == expected
+    report = spark.read.parquet(f"{out}/truncation").collect()
+    assert {r["object_id"]: (r["records"], r["dropped"]) for r in report} == {
+        oid: (n, n - kept) for oid, (n, kept, _) in trunc.items()
+    }
+
+
 def _kept_row_limit(decoded, trunc, oid):
     first_bad = trunc[oid][2]
     return float("inf") if first_bad is None else first_bad
