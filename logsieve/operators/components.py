@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Links that one task handles; small link tables then take few tasks and files.
+LINKS_PER_TASK = 50_000
+
 # A key is hot when it holds at least this share of all rows, so there are at
 # most 1 / HOT_SHARE hot keys whatever the size of the data.
 HOT_SHARE = 0.002
@@ -39,24 +42,25 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, counts: DataFrame | None
     return inside.unionByName(outside)
 
 
-def _with_smallest(pairs: DataFrame) -> DataFrame:
+def _with_smallest(pairs: DataFrame, tasks: int) -> DataFrame:
     """(u, v, m): each pair with the smallest v of its u."""
-    smallest = pairs.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("_rows")).checkpoint()
+    smallest = pairs.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("_rows")).coalesce(tasks).checkpoint()
     return lookup(pairs, smallest.select("u", "m"), "u", smallest.select("u", "_rows"))
 
 
-def _to_smallest_of_larger(links: DataFrame) -> DataFrame:
+def _to_smallest_of_larger(links: DataFrame, tasks: int) -> DataFrame:
     """Every larger neighbour of a vertex is linked to the smallest of its neighbours and itself."""
-    both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    out = _with_smallest(both).filter("v > u").select(F.col("v").alias("u"), F.least("u", "m").alias("v"))
-    return out.distinct().checkpoint()
+    both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v"))).coalesce(tasks)
+    out = _with_smallest(both, tasks).filter("v > u").select(F.col("v").alias("u"), F.least("u", "m").alias("v"))
+    return out.coalesce(tasks).distinct().coalesce(tasks).checkpoint()
 
 
-def _to_smallest_of_smaller(links: DataFrame) -> DataFrame:
+def _to_smallest_of_smaller(links: DataFrame, tasks: int) -> DataFrame:
     """Every smaller neighbour of a vertex, and the vertex, is linked to the smallest of them."""
-    known = _with_smallest(links)
+    known = _with_smallest(links, tasks)
     ends = F.explode(F.array("u", "v")).alias("u")
-    return known.select(ends, F.col("m").alias("v")).filter("u <> v").distinct().checkpoint()
+    out = known.select(ends, F.col("m").alias("v")).filter("u <> v")
+    return out.coalesce(tasks).distinct().coalesce(tasks).checkpoint()
 
 
 def _state(links: DataFrame) -> tuple:
@@ -73,8 +77,10 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     links = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"), F.col(a).alias("_a"), F.col(b).alias("_b"))
     links = links.filter("_a <> _b").select("u", "v").distinct().checkpoint()
     before, now = None, _state(links)
+    tasks = 1 + now[0] // LINKS_PER_TASK
+    links = links.coalesce(tasks)
     while now != before:
-        links = _to_smallest_of_smaller(_to_smallest_of_larger(links))
+        links = _to_smallest_of_smaller(_to_smallest_of_larger(links, tasks), tasks)
         before, now = now, _state(links)
     roots = links.select(F.col("v").alias("id")).distinct()
     return links.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(
