@@ -50,7 +50,7 @@ def parse_log_date(text: Column) -> Column:
 def hour_of_time(time: str | Column = "Time") -> Column:
     """Hour 0-23 of an HH:MM:SS time text, else null."""
     time = F.col(time) if isinstance(time, str) else time
-    hour = F.substring(time, 1, 2).cast("int")
+    hour = F.substring(time, 1, 2).try_cast("int")
     return F.when(time.rlike(_TIME_TEXT) & (hour <= 23), hour).cast("int")
 
 
@@ -58,9 +58,9 @@ def event_ts(date: str | Column = "Date", time: str | Column = "Time") -> Column
     """Record timestamp from Date and an HH:MM:SS Time with valid fields, else null."""
     date = F.col(date) if isinstance(date, str) else date
     time = F.col(time) if isinstance(time, str) else time
-    h = F.substring(time, 1, 2).cast("int")
-    m = F.substring(time, 4, 2).cast("int")
-    s = F.substring(time, 7, 2).cast("int")
+    h = F.substring(time, 1, 2).try_cast("int")
+    m = F.substring(time, 4, 2).try_cast("int")
+    s = F.substring(time, 7, 2).try_cast("int")
     ok = date.isNotNull() & time.rlike(_TIME_TEXT) & (h <= 23) & (m <= 59) & (s <= 59)
     ts = F.make_timestamp_ntz(F.year(date), F.month(date), F.dayofmonth(date), h, m, s)
     return F.when(ok, ts)

@@ -290,7 +290,6 @@ def store_options(spark, sf_dir):
         "key",
         "size_bytes",
         F.lit(options.endpoint).alias("endpoint"),
-        F.lit(options.accesskey).alias("accesskey"),
     )
 
 
@@ -324,14 +323,6 @@ def incremental_ingest_from_notifications(spark, sf_dir):
     return run_incremental_ingest(_store(spark, sf_dir), job_folder(spark, "incremental_ingest", sf_dir))
 
 
-def format_source(spark, sf_dir):
-    """The prefix read 'weblogs/app/api/' through the named data source ``tagged_logs``."""
-    from logsieve.sources.datasource import register
-
-    register(spark)
-    return spark.read.format("tagged_logs").option("store", sf_dir).load("weblogs/app/api/")
-
-
 def duplicate_object_groups(spark, sf_dir):
     """Objects that are copies or partial copies of each other, grouped transitively."""
     from logsieve.plans.mining import duplicate_object_groups as groups

@@ -16,6 +16,7 @@ DataFrame transforms applied to the records of objects carrying their name.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -162,7 +163,15 @@ def text_split_exprs(registry: Registry, loader: Column, line: Column) -> dict[s
         [(s.name, F.split(line, re.escape(s.separator), int(s.fixed_fields) + 1)) for s in delimited],
     )
     json_names = registry.json_loaders()
-    value = F.when(loader.isin(json_names), F.try_parse_json(line)) if json_names else F.lit(None)
+    # Inside brackets, text after the object is an error rather than ignored.
+    only = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    alone = line.rlike(r"\}\s*$") & F.try_variant_get(only, "$[1]", "variant").isNull()
+    # Parsing turns an id written as 5.0 into 5, so the way it is written is looked at here.
+    for spec in registry.of_type("text"):
+        if spec.is_json:
+            key = re.escape(json.dumps(spec.json_fields[FIELDS.index("action_id_text")]))
+            alone = alone & ~((loader == spec.name) & line.rlike(key + r"\s*:\s*-?[0-9]+[.eE]"))
+    value = F.when(loader.isin(json_names) & alone, F.try_variant_get(only, "$[0]", "variant")) if json_names else F.lit(None)
     return {PARTS: parts.cast("array<string>"), JSON_VALUE: value.cast("variant")}
 
 

@@ -59,6 +59,8 @@ def rank_by_sort(df: DataFrame, group: str, order: list[str], out: str) -> DataF
     group is spread over many tasks.  Each partition numbers its rows with
     ``monotonically_increasing_id`` (consecutive inside a partition); a small
     table of per-(partition, group) counts gives every partition its offset.
+    The numbered rows are stored before both uses, since sorting them a second
+    time could draw the partition bounds elsewhere.
     """
     parts = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
     sorted_df = (
@@ -66,6 +68,7 @@ def rank_by_sort(df: DataFrame, group: str, order: list[str], out: str) -> DataF
         .sortWithinPartitions(group, *order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint()
     )
     stats = sorted_df.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
     before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

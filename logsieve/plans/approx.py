@@ -16,6 +16,8 @@ from logsieve.sources.store import LogStore
 HLL_LG_K = 16
 # Quantile summary accuracy: rank error at most 1/10000 of the records.
 QUANTILE_ACCURACY = 10_000
+# Descriptions a task tracks at a time; counts err by less than 0.01% of the records.
+TRACKED_ITEMS = 50_000
 
 
 def approx_distinct_action_ids_per_day(store: LogStore) -> DataFrame:
@@ -29,15 +31,15 @@ def approx_distinct_action_ids_per_day(store: LogStore) -> DataFrame:
 
 
 def approx_top_descriptions(store: LogStore, k: int = 20) -> DataFrame:
-    """The k most frequent descriptions.
+    """The k most frequent descriptions, from one pass with a frequent-items sketch.
 
-    Counting is a partially aggregated group-by (memory bounded per task by
-    spilling, hot descriptions combined map-side) and the top k is taken with
-    a bounded priority queue per task, so the counts are exact.
+    Each task tracks at most TRACKED_ITEMS descriptions and the sketches are
+    merged, so neither memory nor shuffle grows with the number of distinct
+    descriptions.  Counts are exact until that many occur.
     """
     u = union_sources(store).filter(F.col("Description").isNotNull())
-    counts = u.groupBy("Description").agg(F.count(F.lit(1)).alias("approx_count"))
-    return counts.orderBy(F.col("approx_count").desc(), F.col("Description")).limit(k)
+    top = u.agg(F.expr(f"approx_top_k(Description, {int(k)}, {TRACKED_ITEMS})").alias("_top"))
+    return top.select(F.inline("_top")).select(F.col("item").alias("Description"), F.col("count").alias("approx_count"))
 
 
 def approx_description_length_quantiles(store: LogStore) -> DataFrame:

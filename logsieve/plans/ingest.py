@@ -12,6 +12,7 @@ objects they select and in what happens to malformed records:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -192,5 +193,7 @@ def read_mark(spark, state: str):
     """The stored high-water mark of an incremental ingestion, or None before the first run."""
     try:
         return spark.read.parquet(f"{state}/mark").first()[0]
-    except Exception:
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
         return None

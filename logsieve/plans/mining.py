@@ -2,8 +2,7 @@
 and message templates.
 
 * ``duplicate_object_groups`` links objects that share an etag or an
-  identical prepared line and finds the connected components by iterative
-  minimum-label propagation.  A shared value links every object holding it
+  identical prepared line and finds their connected components.  A shared value links every object holding it
   to the smallest such object (a star), never all pairs, so a line found in
   a third of all objects adds one edge per object, not a quadratic number.
 * ``sniff_object_format`` decodes every text object with every registered
@@ -24,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsieve.functions.columns import tag_of_meta
+from logsieve.operators import components
 from logsieve.operators.catalog import object_tags, resolve_read_type
 from logsieve.operators.loaders import text_field_exprs, text_split_exprs
 from logsieve.operators.records import conform, positioned_lines, registry_of
@@ -53,28 +53,10 @@ def _star_edges(pairs: DataFrame, value: str) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_passes: int = 64) -> DataFrame:
-    """(object_id, group_id) for every vertex on an edge: the smallest id reachable from it.
-
-    Each pass gives every vertex the smallest label among itself and its
-    neighbours (partial aggregation, then one shuffle by vertex).  Every
-    pass's labels are written as a reliable checkpoint, so the lineage stays
-    one pass long and a lost executor recomputes at most one pass.
-    """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint()
-    labels = both.select(F.col("src").alias("v")).distinct().withColumn("label", F.col("v")).checkpoint()
-    for _ in range(max_passes):
-        offered = both.join(labels, both["dst"] == labels["v"]).select(F.col("src").alias("v"), "label")
-        new = labels.unionByName(offered).groupBy("v").agg(F.min("label").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "v").filter(F.col("label") != F.col("_old"))
-        done = changed.limit(1).count() == 0
-        labels = new
-        if done:
-            break
-    else:
-        raise RuntimeError(f"label propagation did not settle in {max_passes} passes")
-    return labels.select(F.col("v").alias("object_id"), F.col("label").alias("group_id"))
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(object_id, group_id) for every vertex on an edge: the smallest id reachable from it."""
+    groups = components.connected_components(edges, "src", "dst")
+    return groups.select(F.col("id").alias("object_id"), F.col("component").alias("group_id"))
 
 
 def duplicate_object_groups(store: LogStore) -> DataFrame:

@@ -59,7 +59,7 @@ def write_parquet_log(df: DataFrame, folder: str, bucket: str = "rewritten") ->
     prefix = root[: root.index("/objects/") + len("/objects/")] if root else ""
     manifest = files.select(
         F.lit(bucket).alias("bucket"),
-        F.substring(F.col("path"), len(prefix) + 1, 1 << 20).alias("key"),
+        F.col("path").substr(F.lit(len(prefix) + 1), F.length("path")).alias("key"),
         "path",
         "size_bytes",
         F.lit(PARQUET_LOG).alias("loader"),

@@ -1,13 +1,11 @@
 """Streaming hourly counts.
 
 ``object_event_windows`` is a stateful Structured Streaming aggregation:
-redeliveries are dropped with ``dropDuplicatesWithinWatermark`` on
-event_seq (a redelivery is an identical row, so it carries the same
-received_at as the original and falls inside the watermark on received_at),
-and counts per one-hour tumbling window of event_time and bucket are kept
-in the query's checkpointed state.  No watermark is placed on event_time,
-so events arriving days late still land in their window; the state holds
-one row per (hour, bucket), which grows with the time span, not the data.
+redeliveries are dropped by event_seq and counts per one-hour tumbling window
+of event_time and bucket are kept in the query's checkpointed state.  There is
+no watermark, so an event counts however late it arrives; the price is a state
+that holds the number of every event, eight bytes each, besides one row per
+(hour, bucket).
 
 ``action_count_windows`` counts log records per hour and action as objects
 appear in the listing.  Each micro-batch decodes the objects it brings
@@ -33,16 +31,10 @@ def object_event_windows(
     spark: SparkSession,
     notifications_path: str,
     state_dir: str,
-    redelivery_delay: str = "7 days",
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Hourly creations, removals and bytes created per bucket, by event time."""
-    events = (
-        notification_stream(spark, notifications_path, files_per_batch)
-        .withColumn("_received", F.col("received_at").cast("timestamp"))
-        .withWatermark("_received", redelivery_delay)
-        .dropDuplicatesWithinWatermark(["event_seq"])
-    )
+    events = notification_stream(spark, notifications_path, files_per_batch).dropDuplicates(["event_seq"])
     created = F.col("event_name").startswith("s3:ObjectCreated:")
     counts = events.groupBy(F.window("event_time", "1 hour").alias("w"), "bucket").agg(
         F.count_if(created).alias("created"),

@@ -6,7 +6,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from logsieve.functions import event_ts, parse_action_id, parse_log_date, strip_one_cr, tag_of_meta
+from logsieve import open_store
+from logsieve.functions import columns, event_ts, parse_action_id, parse_log_date, strip_one_cr, tag_of_meta
+from logsieve.operators.loaders import load_registry, text_field_exprs, text_split_exprs
+from logsieve.operators.positions import rank_by_sort
 
 
 def _one_col(spark, values, expr):
@@ -51,3 +54,26 @@ def test_event_timestamp(spark):
     )
     got = [r[0] for r in df.select(event_ts("Date", "Time")).collect()]
     assert got == [dt.datetime(2026, 1, 2, 3, 4, 5), None, None, None]
+
+
+def test_json_lines_with_trailing_text_or_a_fractional_id_are_refused(spark, small_store_dir):
+    registry = load_registry(open_store(spark, small_store_dir).loaders)
+    spec = next(s for s in registry.of_type("text") if s.is_json)
+    key = spec.json_fields[4]
+    lines = {f'{{"{key}": 5}}': True, f'{{"{key}": 5}} junk': False, f'{{"{key}": 5.0}}': False, f'{{"{key}": 5}}, {{}}': False}
+    df = spark.createDataFrame([(spec.name, x) for x in lines], "loader string, line string")
+    split = df.select("*", *[e.alias(n) for n, e in text_split_exprs(registry, F.col("loader"), F.col("line")).items()])
+    got = split.select("line", text_field_exprs(registry, F.col("loader"))["fields_ok"].alias("ok")).collect()
+    assert {r["line"]: bool(r["ok"]) for r in got} == lines
+
+
+def test_times_that_are_no_times_give_null(spark):
+    df = spark.createDataFrame([("ab:cd:ef",), ("07:08:09",)], "Time string").withColumn("Date", F.lit("2026-01-02").cast("date"))
+    got = df.select(columns.hour_of_time().alias("h"), columns.event_ts().isNull().alias("none")).collect()
+    assert [tuple(r) for r in got] == [(None, True), (7, False)]
+
+
+def test_ranks_run_through_large_groups_without_repeats(spark):
+    df = spark.range(300_000).select((F.col("id") % 3).alias("g"), F.xxhash64("id").alias("o"), F.lit("kept").alias("more"))
+    ranked = rank_by_sort(df, "g", ["o"], "r").groupBy("g").agg(F.countDistinct("r").alias("n"), F.min("r").alias("a"), F.max("r").alias("b"))
+    assert {tuple(r)[1:] for r in ranked.collect()} == {(100_000, 0, 99_999)}

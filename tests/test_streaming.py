@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from logsieve import open_store
 from logsieve.plans.notifications import catalog_from_events
 from logsieve.streaming.catalog import run_catalog_upsert
+from logsieve.streaming.state import VersionedTable
 from logsieve.streaming.windows import object_event_windows
 
 SCHEMA = (
@@ -84,3 +85,28 @@ def test_catalog_stream_over_store_table(spark, small_store_dir, scratch):
     got = run_catalog_upsert(spark, f"{small_store_dir}/store_notifications.parquet", f"{scratch}/store_catalog")
     cols = ["bucket", "key", "size_bytes", "etag", "tag", "last_event_time"]
     assert _rows(got, cols) == _rows(catalog_from_events(store.notifications), cols)
+
+
+def test_events_received_weeks_apart_all_count(spark, scratch):
+    src, day = f"{scratch}/late_stream", dt.timedelta(days=1)
+    # Made-up events in four batches; the last two arrive long after the others, one of them redelivered.
+    late = [(n, _t(1) + day * d, _t(2) + day * r, PUT, "b", f"k{n}", 1, "e", None) for n, d, r in ((1, 0, 0), (2, 40, 40), (3, 0, 1), (4, 1, 2))]
+    _write_batches(spark, src, [[late[0]], [late[1]], [late[2]], [late[3], late[0]]])
+    got = object_event_windows(spark, src, f"{scratch}/late_state", files_per_batch=1)
+    assert sum(r["created"] for r in got.collect()) == 4
+
+
+def test_a_batch_that_stopped_halfway_loses_nothing_when_run_again(spark, scratch):
+    schema = spark.createDataFrame([], "k bigint, v string").schema
+    table = VersionedTable(spark, f"{scratch}/halfway", schema, ["k"], parts=1)
+
+    def merge(k, version):
+        rows = table.current(before=version).unionByName(table.with_part(spark.createDataFrame([(k, "x")], schema)))
+        table.replace(rows, [0], version)
+
+    merge(1, 0)
+    merge(2, 1)
+    # The folder of version 1 is emptied, as by a stop between deleting and writing.
+    table.current().limit(0).select("k", "v").write.mode("overwrite").parquet(f"{scratch}/halfway/data/_version=1/_part=0")
+    merge(2, 1)
+    assert sorted(r["k"] for r in table.current().collect()) == [1, 2]
