@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from logsieve.llm.text import mix
 from logsieve.operators.components import connected_components, lookup
@@ -29,6 +30,7 @@ TABLES = 12
 PROBES = 4
 SCALE = 1.0  # of the projections; a larger one makes cells finer
 BLOCK = 512  # vectors of one cell that are compared with as many others at a time
+PAIRS = 200_000  # linked pairs that are counted at a time
 SEED = 11
 
 
@@ -63,44 +65,57 @@ def _neighbours() -> np.ndarray:
 
 
 def cells(unit: np.ndarray) -> np.ndarray:
-    """For each vector and table, 64-bit names of its own cell and of those it asks in besides."""
+    """For each vector and table, 64-bit names of its own cell and of those it asks in besides.
+
+    Vectors and projections are rounded to whole multiples of a power of two.
+    All sums are then exact, so a vector has the same cells in any batch.
+    """
     rng = np.random.default_rng(SEED)
     out = np.empty((len(unit), TABLES, 1 + PROBES), np.uint64)
     steps = _neighbours()
     weights = mix(np.arange(1, 9, dtype=np.uint64))
+    unit = np.rint(unit * 2.0**20)
     for t in range(TABLES):
-        x = unit @ rng.normal(0, SCALE, (unit.shape[1], 8))
+        x = unit @ np.rint(rng.normal(0, SCALE, (unit.shape[1], 8)) * 2.0**12) * 2.0**-32
         own = nearest_points(x)
-        nearest = np.argsort(-((x - own) @ steps.T - (steps**2).sum(1) / 2), 1, kind="stable")[:, :PROBES]
+        farther = (steps**2).sum(1) / 2 - (x - own) @ steps.T
+        nearest = np.argpartition(farther, PROBES, 1)[:, :PROBES]
         points = np.concatenate((own[:, None], own[:, None] + steps[nearest]), 1)
         out[:, t] = mix(((2 * points).astype(np.int64).astype(np.uint64) * weights).sum(2) + np.uint64(t))
     return out
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
-    rows = rows / np.abs(rows).max(1, keepdims=True)  # keeps squares finite
+    rows = rows.astype(float)
+    rows /= np.abs(rows).max(1, keepdims=True)  # keeps squares finite
     return rows / np.sqrt((rows**2).sum(1, keepdims=True))
 
 
+def _number(df: DataFrame, vector: str) -> type:
+    """The precision in which vectors are stored and moved; they are compared in double precision."""
+    return np.float32 if df.schema[vector].dataType.elementType == FloatType() else np.float64
+
+
 def _valid(df: DataFrame, key: str, vector: str) -> DataFrame:
     """(key, value): the bytes of each vector, or null for one that is linked with nothing."""
     schema = df.select(key).schema.add("value", "binary")
+    number = _number(df, vector)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = []
             for x in batch.column(vector):
-                own = np.array(x.as_py() or [], float) + 0.0  # -0.0 becomes 0.0
+                own = np.array(x.as_py() or [], number) + number(0)  # -0.0 becomes 0.0
                 values.append(own.tobytes() if len(own) and np.isfinite(own).all() and own.any() else None)
             yield pa.RecordBatch.from_arrays([batch.column(key), pa.array(values, pa.binary())], names=schema.names)
 
     return df.select(key, vector).mapInArrow(run, schema)
 
 
-def _with_cells(classes: DataFrame) -> DataFrame:
+def _with_cells(classes: DataFrame, number: type) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = [np.frombuffer(x, float) for x in batch.column("value").to_pylist()]
+            values = [np.frombuffer(x, number) for x in batch.column("value").to_pylist()]
             names: list = [None] * len(values)
             sizes = np.array([len(x) for x in values])
             for size in np.unique(sizes):  # vectors of different lengths never meet
@@ -114,77 +129,98 @@ def _with_cells(classes: DataFrame) -> DataFrame:
     return classes.select("id", "copies", "value").mapInArrow(run, "id long, copies long, value binary, cells array<long>")
 
 
-def links_between(left: dict, right: dict, table: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Positions in ``left`` and ``right`` of linked pairs that meet here for the first time.
+def first_meetings(ids: np.ndarray, names: np.ndarray, i: np.ndarray, j: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Which pairs count here; i asks where j is stored, in ``table``.
 
-    ``left`` ask, ``right`` are stored in the cell; both are dicts of ids, unit
-    vectors and cells.  A pair may meet in several tables and from both sides.
-    It counts in the first table, and there only where the smaller id asks,
-    unless only the larger one does.
+    A pair may meet in several tables and from both sides.  It counts in the
+    first table, and there only where the smaller id asks, unless only the
+    larger one does.
     """
-    i, j = np.nonzero(left["unit"] @ right["unit"].T >= cosine)
-    other = left["ids"][i] != right["ids"][j]
+    here = np.arange(len(i))
+    meet = lambda a, b, t: (names[a, t] == names[b, t, :1]).any(1)
+    for t in range(TABLES):
+        a, b = i[here], j[here]
+        open_ = table[here] <= t
+        open_[~open_] = ~(meet(a[~open_], b[~open_], t) | meet(b[~open_], a[~open_], t))
+        here = here[open_]
+    a, b, t = i[here], j[here], table[here]
+    return here[(ids[a] < ids[b]) | ~(names[b, t] == names[a, t, 0][:, None]).any(1)]
+
+
+def _compared(rows: pa.Table, cosine: float, number: type) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids, the copies newly linked with each, and the smallest id it reaches; for rows of whole parts, stored ones first."""
+    parts, asking, ids, copies, table = (rows.column(c).to_numpy() for c in ("part", "asking", "id", "copies", "table"))
+    values = [np.frombuffer(x, number) for x in rows.column("value").to_pylist()]
+    cuts = np.flatnonzero((np.diff(parts) != 0) | (np.diff(asking.astype(np.int8)) != 0)) + 1
+    bounds = [0, *cuts.tolist(), len(parts)]
+    sizes = np.array([len(x) for x in values])
+    for size in np.unique(sizes):
+        at = np.flatnonzero(sizes == size)
+        place = np.zeros(len(parts), np.int64)
+        place[at] = np.arange(len(at))
+        unit = _unit(np.stack([values[k] for k in at]))
+        found: list[tuple[np.ndarray, np.ndarray]] = []
+        waiting = 0
+        for start, middle, end in zip(bounds[:-2], bounds[1:-1], bounds[2:]):
+            if asking[start] or parts[start] != parts[middle] or sizes[start] != size:
+                continue
+            a, b, c = place[start], place[start] + middle - start, place[start] + end - start
+            i, j = np.nonzero(unit[b:c] @ unit[a:b].T >= cosine)
+            if len(i):
+                found.append((i + b, j + a))
+                waiting += len(i)
+            if waiting > PAIRS:
+                yield _counted(found, unit, ids[at], copies[at], table[at])
+                found, waiting = [], 0
+        if found:
+            yield _counted(found, unit, ids[at], copies[at], table[at])
+
+
+def _counted(found: list, unit: np.ndarray, ids: np.ndarray, copies: np.ndarray, table: np.ndarray) -> tuple:
+    i, j = (np.concatenate(x) for x in zip(*found))
+    other = ids[i] != ids[j]
     i, j = i[other], j[other]
-    if not len(i):
-        return i, j
-    a, b = left["cells"][i], right["cells"][j]
-    asks = (a == b[:, :, :1]).any(2)  # a asks where b is stored
-    asked = (b == a[:, :, :1]).any(2)
-    first = (asks | asked).argmax(1) == table
-    counted = first & ((left["ids"][i] < right["ids"][j]) | ~asked[:, table])
-    return i[counted], j[counted]
-
-
-def _compare(parts: DataFrame, cosine: float) -> DataFrame:
-    """(a, b, n): b null and n the copies newly linked with a; or b in one component with a, and n 0."""
+    # One place for each vector, however many parts it is in.
+    used = np.unique(np.concatenate((i, j)))
+    own, first = np.unique(ids[used], return_index=True)
+    copies = copies[used[first]]
+    table, i, j = table[i], np.searchsorted(own, ids[i]), np.searchsorted(own, ids[j])
+    counted = first_meetings(own, cells(unit[used[first]]), i, j, table)
+    i, j = i[counted], j[counted]
+    n = np.bincount(i, copies[j], len(own)) + np.bincount(j, copies[i], len(own))
+    reach, before = own.copy(), None
+    while before is None or (reach != before).any():
+        before = reach.copy()
+        np.minimum.at(reach, i, before[j])
+        np.minimum.at(reach, j, before[i])
+    return own, n.astype(np.int64), reach
+
+
+def _compare(parts: DataFrame, cosine: float, number: type) -> DataFrame:
+    """(a, b, n): n copies are newly linked with a, and b is in one component with it."""
     width = int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = parts.select("part", "table", "asking", "id", "copies", "value", "cells")
-
-    def compared(rows: pa.Table) -> tuple[list, list, list]:
-        asking = rows.column("asking").to_numpy().astype(bool)
-        if asking.all() or not asking.any():
-            return [], [], []
-        table = rows.column("table")[0].as_py()
-        ids, copies = rows.column("id").to_numpy(), rows.column("copies").to_numpy()
-        unit = _unit(np.stack([np.frombuffer(x.as_buffer(), float) for x in rows.column("value")]))
-        names = np.array(rows.column("cells").to_pylist()).reshape(len(ids), TABLES, -1)
-        side = lambda at: {"ids": ids[at], "unit": unit[at], "cells": names[at]}
-        left, right = np.flatnonzero(asking), np.flatnonzero(~asking)
-        i, j = links_between(side(left), side(right), table, cosine)
-        i, j = left[i], right[j]
-        if not len(i):
-            return [], [], []
-        n = np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
-        counted = np.flatnonzero(n)
-        # Smallest id reachable here, so that at most one link per vector leaves.
-        reach, before = ids.copy(), None
-        while before is None or (reach != before).any():
-            before = reach.copy()
-            np.minimum.at(reach, i, before[j])
-            np.minimum.at(reach, j, before[i])
-        moved = np.flatnonzero(reach != ids)
-        a = [*ids[counted].tolist(), *ids[moved].tolist()]
-        return a, [*[None] * len(counted), *reach[moved].tolist()], [*n[counted].astype(int).tolist(), *[0] * len(moved)]
+    parts = parts.select("part", "table", "asking", "id", "copies", "value")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def results(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+            for own, n, reach in _compared(rows, cosine, number):
+                some = (n > 0) | (reach != own)
+                yield pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (own, reach, n)], names=["a", "b", "n"])
+
         waiting: list[pa.Table] = []  # rows of the last part so far
         for batch in batches:
+            names = batch.column("part").to_numpy()
             rows = pa.Table.from_batches([batch])
-            names = rows.column("part").to_numpy()
-            bounds = [0, *(np.flatnonzero(np.diff(names)) + 1).tolist(), len(names)]
-            for start, end in zip(bounds[:-1], bounds[1:]):
-                if waiting and end > start and waiting[-1].column("part")[0].as_py() != names[start]:
-                    yield _batch(compared(pa.concat_tables(waiting).combine_chunks()))
-                    waiting = []
-                if end > start:
-                    waiting.append(rows.slice(start, end - start))
+            last = int(np.searchsorted(names, names[-1])) if len(names) else 0
+            if last or (waiting and len(names) and waiting[-1].column("part")[-1].as_py() != names[0]):
+                yield from results(pa.concat_tables([*waiting, rows.slice(0, last)]).combine_chunks())
+                waiting = []
+            if len(names):
+                waiting.append(rows.slice(last))
         if waiting:
-            yield _batch(compared(pa.concat_tables(waiting).combine_chunks()))
-
-    def _batch(columns: tuple[list, list, list]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["a", "b", "n"])
+            yield from results(pa.concat_tables(waiting).combine_chunks())
 
-    return parts.repartition(width, "part").sortWithinPartitions("part").mapInArrow(run, "a long, b long, n long")
+    return parts.repartition(width, "part").sortWithinPartitions("part", "asking").mapInArrow(run, "a long, b long, n long")
 
 
 def near_duplicate_vectors(df: DataFrame, cosine: float = 0.95, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -199,7 +235,8 @@ def near_duplicate_vectors(df: DataFrame, cosine: float = 0.95, key: str = "vec_
     """
     rows = _valid(df, key, vector).withColumn("value", F.when(F.col(key).isNotNull(), F.col("value"))).checkpoint()
     classes = rows.filter(F.col("value").isNotNull()).groupBy("value")
-    classes = _with_cells(classes.agg(F.min(key).alias("id"), F.count(F.lit(1)).alias("copies"))).checkpoint()
+    number = _number(df, vector)
+    classes = _with_cells(classes.agg(F.min(key).alias("id"), F.count(F.lit(1)).alias("copies")), number).checkpoint()
 
     seats = classes.select("id", F.posexplode("cells").alias("at", "cell"))
     own = F.col("at") % (1 + PROBES) == 0
@@ -216,9 +253,9 @@ def near_duplicate_vectors(df: DataFrame, cosine: float = 0.95, key: str = "vec_
     stored = met.filter("own").select("*", every("_rows").alias("i"), block("_columns").alias("j"), F.lit(False).alias("asking"))
     parts = asking.unionByName(stored).select("id", "table", "asking", F.xxhash64("cell", "i", "j").alias("part"))
 
-    found = _compare(parts.join(classes, "id"), cosine).checkpoint()
-    counts = found.filter(F.col("b").isNull()).groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("others"))
-    groups = connected_components(found.filter(F.col("b").isNotNull()))
+    found = _compare(parts.join(classes.drop("cells"), "id"), cosine, number).checkpoint()
+    counts = found.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("others"))
+    groups = connected_components(found)
     linked = classes.select("id", "copies", "value").join(counts, "id", "left").join(groups, "id", "left")
     linked = linked.filter("copies > 1 or component is not null").select(
         "value", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.coalesce("component", "id").alias("component")
