@@ -151,7 +151,7 @@ def scan_single_object(spark, sf_dir):
 
 
 def scan_object_list(spark, sf_dir):
-    return reads.scan_object_list(_store(spark, sf_dir))
+    return reads.scan_object_list(_store(spark, sf_dir), job_folder(spark, "failed_list_requests", sf_dir))
 
 
 def scan_ordered(spark, sf_dir):
@@ -171,7 +171,7 @@ def project_columns(spark, sf_dir):
 
 
 def serve_read_requests(spark, sf_dir):
-    return reads.serve_read_requests(_store(spark, sf_dir))
+    return reads.serve_read_requests(_store(spark, sf_dir), job_folder(spark, "failed_requests", sf_dir))
 
 
 def hourly_action_volume(spark, sf_dir):
@@ -269,30 +269,6 @@ def write_parquet_log(spark, sf_dir):
     return read_parquet_log_files(spark, manifest)
 
 
-def store_options(spark, sf_dir):
-    """Objects listed through a store opened with explicit endpoint and credentials.
-
-    The endpoint and keys come from the session settings
-    ``logsieve.store.endpoint``, ``logsieve.store.accesskey`` and
-    ``logsieve.store.secretkey``; on a local filesystem store without keys
-    the read is anonymous.  Every table read of the store carries them.
-    """
-    from logsieve.sources.store import StoreOptions
-
-    endpoint = spark.conf.get("logsieve.store.endpoint", None) or sf_dir
-    access = spark.conf.get("logsieve.store.accesskey", None) or "anonymous"
-    secret = spark.conf.get("logsieve.store.secretkey", None) or "anonymous"
-    options = StoreOptions(endpoint, access, secret)
-    store = open_store(spark, sf_dir, options)
-    return store.objects.select(
-        "object_id",
-        "bucket",
-        "key",
-        "size_bytes",
-        F.lit(options.endpoint).alias("endpoint"),
-    )
-
-
 def catalog_upsert_stream(spark, sf_dir):
     """Stream the store's notifications into the upserted catalog table and return it."""
     from logsieve.streaming.catalog import run_catalog_upsert

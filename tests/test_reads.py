@@ -39,3 +39,42 @@ def test_union_plan_stays_in_the_jvm_and_prunes_columns(spark, small_store_dir):
     assert "Python" not in plan
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert "ReadSchema: struct<object_id:bigint,line_no:bigint,line:string>" in plan
+
+
+def test_failed_requests_are_reported_and_the_others_served(spark, data_dir, scratch):
+    store = open_store(spark, f"{data_dir}/sf0.01")
+    buckets = {r.bucket for r in store.buckets.collect()}
+    loaders = {r.loader for r in store.loaders.collect()}
+    tags = {}
+    for r in store.objects.select("bucket", "key", "meta").collect():
+        named = [m.value for m in r.meta or [] if m.name == "X-Amz-Meta-User.datasourceclass"]
+        tags[r.bucket, r.key] = named[0] if named else None
+
+    def status(bucket, key):
+        if bucket not in buckets:
+            return "missing_bucket"
+        if (bucket, key) not in tags:
+            return "missing_object"
+        return "ok" if tags[bucket, key] in loaders | {None} else "unknown_loader"
+
+    failed, selected = {}, {}
+    for r in store.read_requests.collect():
+        if r.read_mode == "specific":
+            entries = [tuple(e.strip(" ").partition("/")[::2]) for e in r.path.split(",")]
+        else:
+            bucket, _, prefix = r.path.partition("/")
+            entries = sorted(k for k in tags if k[0] == bucket and k[1].startswith(prefix))
+            if bucket not in buckets:
+                entries = [(bucket, prefix)]
+        bad = [s for s in (status(*e) for e in entries) if s != "ok"]
+        if bad:
+            failed[r.request_id] = bad[0]
+        else:
+            selected[r.request_id] = [e for e in entries if tags[e] is not None]
+
+    rows = reads.serve_read_requests(store, f"{scratch}/failed_requests")
+    report = spark.read.parquet(f"{scratch}/failed_requests").collect()
+    assert sorted((r.request_id, r.status) for r in report) == sorted(failed.items())
+    names = {r.object_id: (r.bucket, r.key) for r in store.objects.collect()}
+    served = rows.select("request_id", "object_index", "object_id").distinct().collect()
+    assert served and all(selected[r.request_id][r.object_index] == names[r.object_id] for r in served)
