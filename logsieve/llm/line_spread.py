@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 from logsieve.operators.components import lookup
 
 LEAST_SITES = 10
-LEAST_CHARS = 20  # shorter lines say too little to be boilerplate
 NEAR = 0.25  # estimates within this share of the threshold are counted exactly
 LEAST_LEFT = 0.2  # share of a text that must remain, or it is a copy and not a text with boilerplate
 
 
 def _lines(df: DataFrame, key: str, text: str, site: str) -> DataFrame:
-    """(key, whole, at, line, chars, total, site) for every line long enough, without its surrounding space."""
+    """(key, whole, at, line, chars, total, site) for every line that is not blank, without its surrounding space."""
     line = F.trim(F.col("_line"))
     parts = df.select(
         F.col(key).alias("key"),
@@ -30,7 +29,7 @@ def _lines(df: DataFrame, key: str, text: str, site: str) -> DataFrame:
         F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
         F.posexplode(F.split(text, "\n")).alias("at", "_line"),
     )
-    return parts.filter(F.length(line) >= LEAST_CHARS).select(
+    return parts.filter(line.rlike(r"\P{IsWhite_Space}")).select(
         "key", "whole", "total", "site", "at", F.xxhash64(line).alias("line"), F.length("_line").alias("chars")
     )
 

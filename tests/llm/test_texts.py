@@ -229,3 +229,10 @@ def test_widespread_lines_go_and_copies_stay(spark):
     assert len(texts) == len(rows)
     for key, text, _ in rows:
         assert texts[key] == (text.removesuffix(f"\n{notice}") if key and key < 60 else text)
+
+
+def test_short_widespread_lines_go_and_blank_ones_stay(spark):
+    rows = [(i, f"Privacy policy\n\t\nbody {i} " + "x" * 90, f"site{i % 12}") for i in range(24)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in line_spread.remove_widespread_lines(df).collect()}
+    assert got == {i: text if i == 0 else text.removeprefix("Privacy policy\n") for i, text, _ in rows}
