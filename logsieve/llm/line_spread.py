@@ -16,7 +16,7 @@ from logsieve.operators.components import lookup
 
 LEAST_SITES = 10
 NEAR = 0.25  # estimates within this share of the threshold are counted exactly
-LEAST_LEFT = 0.2  # share of a text that must remain, or it is a copy and not a text with boilerplate
+LEAST_LEFT = 0.2  # share that must remain of a text that other rows copy
 
 
 def _lines(df: DataFrame, key: str, text: str, site: str) -> DataFrame:
@@ -54,8 +54,8 @@ def remove_widespread_lines(
     """The same rows and columns, with widespread lines removed from the text, and removed_lines (long).
 
     The text with the smallest key keeps such a line, so nothing vanishes from
-    the corpus.  A text that would lose almost everything is a copy of others
-    and stays as it is, for near-duplicate removal to decide on.  Null texts
+    the corpus.  A text that would lose almost everything and equals that of another
+    key stays as it is, for near-duplicate removal to decide on.  Null texts
     stay null and empty ones empty; a null site counts as one site; rows with
     a null key are left alone.  An existing removed_lines column is replaced.
     """
@@ -65,7 +65,11 @@ def remove_widespread_lines(
     drops = found.dropDuplicates(["key", "whole", "at"]).groupBy("key", "whole").agg(
         F.collect_list("at").alias("_drops"), F.sum("chars").alias("_chars"), F.first("total").alias("_total")
     )
-    drops = drops.filter(F.col("_total") - F.col("_chars") >= LEAST_LEFT * F.col("_total"))
+    drops = drops.checkpoint()
+    copies = df.filter(F.col(key).isNotNull() & F.col(text).isNotNull()).groupBy(F.xxhash64(text).alias("whole"))
+    copies = copies.agg(F.count(F.lit(1)).alias("_rows"), (F.min(key) < F.max(key)).alias("_copied")).filter("_copied").checkpoint()
+    drops = lookup(drops, copies.select("whole", "_copied"), "whole", copies.select("whole", "_rows"))
+    drops = drops.filter(F.col("_copied").isNull() | (F.col("_total") - F.col("_chars") >= LEAST_LEFT * F.col("_total")))
     drops = drops.select(F.col("key").alias("_key"), F.col("whole").alias("_whole"), "_drops")
     kept = F.filter(F.split(text, "\n"), lambda _, at: ~F.array_contains("_drops", at))
     columns = [F.col(c) if c != text else F.when(F.col("_drops").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")).alias(text) for c in df.columns if c != "removed_lines"]

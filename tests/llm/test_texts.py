@@ -236,3 +236,12 @@ def test_short_widespread_lines_go_and_blank_ones_stay(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string, source string")
     got = {r.doc_id: r.text for r in line_spread.remove_widespread_lines(df).collect()}
     assert got == {i: text if i == 0 else text.removeprefix("Privacy policy\n") for i, text, _ in rows}
+
+
+def test_short_text_loses_a_long_notice_unless_it_is_a_copy(spark):
+    notice = "Read our terms before you go on. " * 9
+    rows = [(i, f"page {i}\n{notice}", f"site{i % 12}") for i in range(24)]
+    rows += [(100 + i, f"copied\n{notice}", f"site{i}") for i in range(2)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in line_spread.remove_widespread_lines(df).collect()}
+    assert got == {i: f"page {i}" if 0 < i < 100 else text for i, text, _ in rows}
