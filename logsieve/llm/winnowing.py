@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from logsieve.llm.text import SpanHasher, mix, slices, text_codes
 
-GRAM = 24
-WINDOW = 64
+GRAM = 8
+WINDOW = 16
 
 
 def winnow(codes: np.ndarray, offsets: np.ndarray, gram: int = GRAM, window: int = WINDOW):

@@ -161,6 +161,14 @@ def test_edited_texts_follow_descending_keys(spark):
             assert got[key].near_edited == 1 and got[key].fingerprint == got[key].edited_fingerprint
 
 
+def test_short_texts_stay_alike_when_a_third_is_replaced(spark):
+    rng = random.Random(5)
+    rows = [(i, "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=60))) for i in range(200)]
+    got = winnowing.edited_fingerprints(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sum(r.near_edited > r.near_next for r in got) >= 190
+    assert any(0 < r.near_edited < 1 for r in got)
+
+
 def test_toxicity_is_learnt_and_sees_through_disguise(spark):
     rng = random.Random(4)
     rows = []
