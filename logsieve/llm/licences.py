@@ -1,15 +1,16 @@
 """Licence scans by word bigrams.
 
-Each line of a text, and each block of lines between blank ones, is normalised
-to lower-case words and compared with the notices below by the Dice
-coefficient of their sets of word bigrams.  The coefficient cannot reach the
-threshold when the sets differ too much in size, so most notices are passed
-over by their size alone.
+Each line of a text, each block of lines between blank ones, and each run of
+words that seems to hold a notice is compared with the notices below by the
+Dice coefficient of their sets of word bigrams, in lower case.  A notice is
+passed over when the whole text has too few of its bigrams.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -57,52 +58,68 @@ LEAST_DICE = 0.8
 _WORDS = re.compile(r"[^\W_]+")
 
 
-def bigrams(text: str) -> frozenset[tuple[str, str]]:
-    """Pairs of neighbouring words in lower case; the only word of a text is paired with nothing."""
-    words = _WORDS.findall(text.lower())
+def bigrams(words: list[str]) -> frozenset[tuple[str, str]]:
+    """Pairs of neighbouring words; an only word is paired with nothing."""
     return frozenset(zip(words, words[1:])) if len(words) != 1 else frozenset({(words[0], "")})
 
 
 class Scanner:
-    """Compares passages with notices, smallest notice first."""
+    """Finds the passages of a text that are like a notice."""
 
     def __init__(self, notices: dict[str, tuple[str, ...]], least: float):
         self.least = least
-        self.notices = sorted(((len(b), name, b) for name, texts in notices.items() for b in map(bigrams, texts)), key=lambda x: x[:2])
-        ratio = least / (2 - least)  # of the sizes of two sets that can reach the threshold
-        sizes = [n for n, _, _ in self.notices] or [0]
-        self.smallest, self.largest, self.ratio = min(sizes) * ratio, max(sizes) / ratio, ratio
-        self.longest = max((len(t) for texts in notices.values() for t in texts), default=0)
-
-    def best(self, passage: str) -> tuple[float, str] | None:
-        """Highest coefficient and its licence (first by name among equals), if it reaches the threshold."""
-        own = bigrams(passage)
-        if not own or not self.smallest <= len(own) <= self.largest:
-            return None
-        found = [
-            (-2 * len(own & notice) / (len(own) + size), name)
-            for size, name, notice in self.notices
-            if self.ratio * len(own) <= size <= len(own) / self.ratio
-        ]
-        score, name = min(found, default=(0.0, ""))
-        return (-score, name) if -score >= self.least else None
+        self.ratio = least / (2 - least)  # of the sizes of two sets that can reach the threshold
+        worded = [(name, _WORDS.findall(text.lower())) for name, texts in notices.items() for text in texts]
+        self.notices = [(name, words, bigrams(words)) for name, words in worded if words]
+
+    def windows(self, words: list[str], notice: list[str]) -> set[tuple[int, int]]:
+        """Runs of words from where the notice seems to start to where it seems to end.
+
+        Every shared pair of words tells where the notice would start if nothing
+        was added or left out before it, and where it would end if nothing was after it.
+        """
+        if len(notice) == 1:
+            return {(i, i + 1) for i, word in enumerate(words) if word == notice[0]}
+        places = {pair: i for i, pair in reversed(list(enumerate(zip(notice, notice[1:]))))}
+        votes = Counter(i - places[pair] for i, pair in enumerate(zip(words, words[1:])) if pair in places)
+        starts = sorted(start for start, n in votes.items() if 8 * n >= len(places))
+        size, out = len(notice), set()
+        for start in starts:
+            near = starts[bisect_left(starts, start - size * (1 - self.ratio)) : bisect_right(starts, start + size * (1 / self.ratio - 1))]
+            out |= {(max(start, 0), min(other + size, len(words))) for other in near}
+        return out
 
     def scan(self, text: str | None) -> list[tuple[int, str, float]]:
-        """(line, licence, coefficient) of every notice; a block counts only where none of its lines does."""
-        lines = (text or "").split("\n")
-        out, block, start, hit = [], [], 0, False
-        for at, line in enumerate([*lines, ""]):
-            if line.strip():
-                block.append(line)
-                # A line of many more signs than any notice has other words.
-                if len(line) <= 4 * self.longest and (found := self.best(line)):
-                    out.append((at, found[1], found[0]))
-                    hit = True
-                continue
-            if len(block) > 1 and not hit and sum(map(len, block)) <= 4 * self.longest and (found := self.best(" ".join(block))):
-                out.append((start, found[1], found[0]))
-            block, start, hit = [], at + 1, False
-        return out
+        """(line, licence, coefficient) of every notice; of passages that overlap, the one with most in common counts."""
+        text = (text or "").lower()
+        words = _WORDS.findall(text)
+        own = frozenset(zip(words, words[1:])) | ({(w, "") for w in words} if any(len(n) == 1 for _, n, _ in self.notices) else set())
+        # A passage can only be like a notice if it has this share of its pairs.
+        likely = [x for x in self.notices if len(own) >= self.ratio * len(x[2]) - 1e-9 and len(own & x[2]) >= self.ratio * len(x[2]) - 1e-9]
+        if not likely:
+            return []
+        line_of, whole, start = [], set(), 0
+        for at, line in enumerate([*text.split("\n"), ""]):
+            before = len(line_of)
+            line_of += [at] * len(_WORDS.findall(line))
+            whole.add((before, len(line_of)))
+            if not line.strip():
+                whole.add((start, before))
+                start = before
+        passages = {(a, b): bigrams(words[a:b]) for a, b in whole if a < b}
+        found = []
+        for name, notice, pairs in likely:
+            fresh = {(a, b): bigrams(words[a:b]) for a, b in self.windows(words, notice) if a < b}
+            for (a, b), other in (passages | fresh).items():
+                both = len(other & pairs)
+                if (score := 2 * both / (len(other) + len(pairs))) >= self.least:
+                    found.append((len(other) + len(pairs) - 3 * both, name, a, b, score))
+        out, taken = [], bytearray(len(words))
+        for _, name, a, b, score in sorted(found):
+            if not any(taken[a:b]):
+                taken[a:b] = b"\1" * (b - a)
+                out.append((line_of[a], name, score))
+        return sorted(out)
 
 
 def scan_licences(

@@ -253,3 +253,12 @@ def test_short_text_loses_a_long_notice_unless_it_is_a_copy(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string, source string")
     got = {r.doc_id: r.text for r in line_spread.remove_widespread_lines(df).collect()}
     assert got == {i: f"page {i}" if 0 < i < 100 else text for i, text, _ in rows}
+
+
+def test_licence_notices_inside_longer_text_are_found():
+    scan = licences.Scanner(licences.NOTICES, licences.LEAST_DICE).scan
+    mit = licences.NOTICES["MIT"][1]
+    header = f"/*\n * Copyright 2020 Acme.\n * All rights reserved.\n *\n * {mit[:200]}\n * {mit[200:]}\n */\nint x;"
+    assert [x[:2] for x in scan("Copyright 2020 Acme. All rights reserved.")] == [(0, "all-rights-reserved")]
+    assert [x[:2] for x in scan(header)] == [(2, "all-rights-reserved"), (4, "MIT")]
+    assert [x[:2] for x in scan("word " * 90 + "Released under the MIT License. " + "more " * 90)] == [(0, "MIT")]
