@@ -12,6 +12,7 @@ import re
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from importlib import resources
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -47,12 +48,43 @@ NOTICES = {
         "granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
     "CC-BY-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
+    "CC-BY-SA-4.0": (
+        "Licensed under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    ),
+    "CC-BY-NC-4.0": (
+        "Licensed under CC BY-NC 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    ),
     "CC0-1.0": ("Released into the public domain under CC0 1.0.",),
     "all-rights-reserved": ("All rights reserved.",),
 }
 
+
+def _gnu_headers() -> dict[str, tuple[str, ...]]:
+    """The headers that the GNU licences recommend for source files."""
+    out = {}
+    for short, kind, versions in (("GPL", "", "23"), ("LGPL", "Lesser ", ("2.1", "3")), ("AGPL", "Affero ", "3")):
+        for version in versions:
+            start = (
+                "This {} is free software: you can redistribute it and/or modify it under the terms of the "
+                f"GNU {kind}General Public License as published by the Free Software Foundation, "
+            )
+            name = f"{short}-{float(version)}"
+            for end, text in (("only", f"version {version} of the License."), ("or-later", f"either version {version} of the License, or (at your option) any later version.")):
+                out[f"{name}-{end}"] = tuple(start.format(work) + text for work in ("program", "library"))
+    return out
+
+
+def _whole_texts() -> dict[str, tuple[str, ...]]:
+    """The full licence texts beside this module, by the names of their files."""
+    files = resources.files(__package__).joinpath("licence_texts").iterdir()
+    return {x.name.removesuffix(".txt"): (x.read_text("utf-8"),) for x in files if x.name.endswith(".txt")}
+
+
+for _more in (_gnu_headers(), _whole_texts()):
+    NOTICES |= {name: NOTICES.get(name, ()) + texts for name, texts in _more.items()}
+
 LEAST_DICE = 0.8
 
 _WORDS = re.compile(r"[^\W_]+")

@@ -262,3 +262,15 @@ def test_licence_notices_inside_longer_text_are_found():
     assert [x[:2] for x in scan("Copyright 2020 Acme. All rights reserved.")] == [(0, "all-rights-reserved")]
     assert [x[:2] for x in scan(header)] == [(2, "all-rights-reserved"), (4, "MIT")]
     assert [x[:2] for x in scan("word " * 90 + "Released under the MIT License. " + "more " * 90)] == [(0, "MIT")]
+
+
+def test_licence_headers_and_full_texts_are_told_apart():
+    scan = licences.Scanner(licences.NOTICES, licences.LEAST_DICE).scan
+    header = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU {}General Public License as published by
+# the Free Software Foundation, either version {} of the License, or
+# (at your option) any later version."""
+    for kind, version, name in (("", 2, "GPL-2.0"), ("", 3, "GPL-3.0"), ("Lesser ", 3, "LGPL-3.0"), ("Affero ", 3, "AGPL-3.0")):
+        assert [x[:2] for x in scan("import os\n" + header.format(kind, version))] == [(1, f"{name}-or-later")]
+    for name in ("Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"):
+        assert [x[1] for x in scan("Our licence follows.\n\n" + licences.NOTICES[name][-1])] == [name]
