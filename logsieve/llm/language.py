@@ -24,7 +24,6 @@ from logsieve.llm.text import mix, slices, text_codes
 BITS = 14  # trigrams are counted in 2 ** BITS cells
 SMOOTHING = 0.5
 PASSES = 8  # of expectation-maximisation
-MOST_LANGUAGES = 3  # that one text may be said to mix
 UNKNOWN = "und"
 
 
@@ -121,7 +120,7 @@ def mixtures(column: pa.Array, model: Languages) -> tuple[np.ndarray, np.ndarray
         shares[filled] = np.add.reduceat(parts, starts) / total[:, None]
     rank = np.argsort(np.argsort(-shares, 1, kind="stable"), 1)
     best, chosen = np.full(len(filled), -np.inf), np.zeros((n, kinds))
-    for size in range(1, min(MOST_LANGUAGES, kinds) + 1):
+    for size in range(1, kinds + 1):
         some = np.where(rank < size, shares, 0.0) + 1e-12 * (rank < size)
         some /= some.sum(1, keepdims=True)
         fit = np.add.reduceat(counts * np.log((likely * some[owner]).sum(1) + 1e-30), starts) - size * np.log(total + 1)

@@ -274,3 +274,14 @@ def test_licence_headers_and_full_texts_are_told_apart():
         assert [x[:2] for x in scan("import os\n" + header.format(kind, version))] == [(1, f"{name}-or-later")]
     for name in ("Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"):
         assert [x[1] for x in scan("Our licence follows.\n\n" + licences.NOTICES[name][-1])] == [name]
+
+
+def test_text_that_mixes_five_languages_names_them_all(spark):
+    rng = random.Random(6)
+    alphabets = {"aa": "abcd", "bb": "efgh", "cc": "ijkl", "dd": "mnop", "ee": "qrst", "ff": "uvwx"}
+    texts = {name: " ".join("".join(rng.choices(signs, k=5)) for _ in range(200)) for name, signs in alphabets.items()}
+    model = language.learn_languages(spark.createDataFrame(list(texts.items()), "lang string, text string"))
+    mixed = spark.createDataFrame([(1, " ".join(list(texts.values())[:5]))], "doc_id long, text string")
+    (got,) = language.identify_languages(mixed, model).collect()
+    assert sorted(got.languages) == list(texts)[:5]
+    assert got.score < 0.25
