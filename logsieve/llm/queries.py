@@ -20,6 +20,7 @@ from logsieve.llm.licences import scan_licences
 from logsieve.llm.line_spread import remove_widespread_lines
 from logsieve.llm.near_texts import near_duplicate_groups
 from logsieve.llm.near_vectors import near_duplicate_vectors
+from logsieve.llm.neighbours import nearest_neighbours
 from logsieve.llm.packing import pack_texts
 from logsieve.llm.quality import learn_quality, score_quality
 from logsieve.llm.toxicity import learn_lexicon, score_toxicity
@@ -97,6 +98,12 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), 0.95)
 
 
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings found for every twentieth one."""
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return nearest_neighbours(rows, rows.filter("vec_id % 20 = 0"), 20)
+
+
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the lines that stand on ten sources or more."""
     return remove_widespread_lines(_documents(spark, folder)).select("doc_id", "removed_lines", "text")
