@@ -94,20 +94,6 @@ def register_loader(name: str, read_type: str, transform: Callable[[DataFrame],
     _USER_LOADERS[name] = (read_type, transform)
 
 
-def register_object_loader(name: str, parse) -> None:
-    """Register a loader that parses records in Python, a batch at a time.
-
-    ``parse`` receives a pandas Series of record texts (lines of an object, in
-    order, header and blank lines already removed) and returns a pandas
-    DataFrame with the six text fields of :data:`FIELDS` and a boolean
-    ``fields_ok``, one row per input record.  It runs inside Arrow-batched
-    ``mapInPandas`` tasks over the records, which Spark spreads over the
-    cluster like any other scan; use it for formats that column
-    expressions cannot cut.
-    """
-    _USER_LOADERS[name] = ("object", parse)
-
-
 def unregister_loader(name: str) -> None:
     _USER_LOADERS.pop(name, None)
 
@@ -151,6 +137,10 @@ PARTS = "_parts"
 JSON_VALUE = "_json"
 
 
+def _json_path(key: str) -> str:
+    return "$['" + key.replace("'", "\\'") + "']"
+
+
 def text_split_exprs(registry: Registry, loader: Column, line: Column) -> dict[str, Column]:
     """First decode stage: split or parse each line once, by its loader.
 
@@ -166,11 +156,14 @@ def text_split_exprs(registry: Registry, loader: Column, line: Column) -> dict[s
     # Inside brackets, text after the object is an error rather than ignored.
     only = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
     alone = line.rlike(r"\}\s*$") & F.try_variant_get(only, "$[1]", "variant").isNull()
-    # Parsing turns an id written as 5.0 into 5, so the way it is written is looked at here.
+    # Parsing turns an id written as 5.0 into 5, so the way it is written is looked at here: first
+    # whether any such value is in the line, then whether it is the record's own.
     for spec in registry.of_type("text"):
         if spec.is_json:
-            key = re.escape(json.dumps(spec.json_fields[FIELDS.index("action_id_text")]))
-            alone = alone & ~((loader == spec.name) & line.rlike(key + r"\s*:\s*-?[0-9]+[.eE]"))
+            name = spec.json_fields[FIELDS.index("action_id_text")]
+            some = line.rlike(re.escape(json.dumps(name)) + r"\s*:\s*-?[0-9]+[.eE]")
+            own = F.coalesce(F.get_json_object(line, _json_path(name)).rlike("[.eE]"), F.lit(False))
+            alone = alone & ~((loader == spec.name) & some & own)
     value = F.when(loader.isin(json_names) & alone, F.try_variant_get(only, "$[0]", "variant")) if json_names else F.lit(None)
     return {PARTS: parts.cast("array<string>"), JSON_VALUE: value.cast("variant")}
 
@@ -198,15 +191,12 @@ def _json_fields(spec: LoaderSpec, v: Column) -> dict[str, Column]:
     is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     keys = dict(zip(FIELDS, spec.json_fields))
 
-    def path(k: str) -> str:
-        return "$['" + k.replace("'", "\\'") + "']"
-
     out = {}
     for f_name, k in keys.items():
         if f_name == "action_id_text":
             continue
-        out[f_name] = F.when(is_obj, F.try_variant_get(v, path(k), "string"))
-    idv = F.try_variant_get(v, path(keys["action_id_text"]), "variant")
+        out[f_name] = F.when(is_obj, F.try_variant_get(v, _json_path(k), "string"))
+    idv = F.try_variant_get(v, _json_path(keys["action_id_text"]), "variant")
     id_type = F.schema_of_variant(idv)
     id_absent = idv.isNull() | (id_type == F.lit("VOID"))
     id_is_int = id_type.rlike(_INT_VARIANT)

@@ -60,9 +60,10 @@ def known_objects(store: LogStore, registry: Registry | None = None) -> DataFram
     return tagged_objects(store).filter(F.col("loader").isin(registry.names))
 
 
-def prepared_lines(store: LogStore) -> DataFrame:
+def prepared_lines(store: LogStore, objects: DataFrame | None = None) -> DataFrame:
     """Text lines with one trailing CR removed and blank lines dropped."""
-    lines = store.lines.select("object_id", "line_no", strip_one_cr("line").alias("line"))
+    lines = store.lines if objects is None else store.lines_of(objects)
+    lines = lines.select("object_id", "line_no", strip_one_cr("line").alias("line"))
     return lines.filter(F.col("line") != "")
 
 
@@ -96,7 +97,7 @@ def positioned_lines(
     into a copy of the whole decode expression.
     """
     sel = objects.select("object_id", "loader")
-    blocked = with_block(_restrict(prepared_lines(store), sel, bounded), "line_no")
+    blocked = with_block(_restrict(prepared_lines(store, sel), sel, bounded), "line_no")
     offsets = block_offsets(blocked, "object_id").join(sel, "object_id")
     joined = blocked.join(offsets, ["object_id", BLOCK])
     if decode is not None:
@@ -115,7 +116,7 @@ def positioned_rows(store: LogStore, objects: DataFrame, bounded: bool | None =
     ``decode`` is applied before ranking, as in :func:`positioned_lines`.
     """
     sel = objects.select("object_id", "loader")
-    rows = store.rows.select("object_id", "row_index", "vals")
+    rows = store.rows_of(sel).select("object_id", "row_index", "vals")
     blocked = with_block(_restrict(rows, sel, bounded), "row_index")
     offsets = block_offsets(blocked, "object_id").join(sel, "object_id")
     joined = blocked.join(offsets, ["object_id", BLOCK])
@@ -190,6 +191,7 @@ def _text_records(store, objects, registry, bounded):
         fields = _with_fields(split, text_field_exprs(registry, F.col("loader")))
         return conform(fields.drop("_parts", "_json"), registry.json_loaders())
 
+    objects = objects.filter(F.col("loader").isin(builtin))
     recs, offsets = positioned_lines(store, objects, registry, bounded, decode)
     return recs.withColumn("seq", F.col("row_index")).select(*RECORD_OUTPUT), offsets
 
@@ -203,31 +205,11 @@ def _parquet_records(store, objects, registry, bounded):
         fields = _with_fields(rows.withColumn("raw", raw), parquet_field_exprs(registry, F.col("loader"), F.col("vals")))
         return conform(fields, registry.json_loaders())
 
+    objects = objects.filter(F.col("loader").isin(builtin))
     recs, offsets = positioned_rows(store, objects, bounded, decode)
     return recs.select(*RECORD_OUTPUT), offsets
 
 
-_PARSED_SCHEMA = (
-    "object_id bigint, loader string, row_index bigint, seq bigint, _blk bigint, line string, "
-    + ", ".join(f"{f} string" for f in FIELDS)
-    + ", fields_ok boolean"
-)
-
-
-def _parse_in_batches(records: DataFrame, parse) -> DataFrame:
-    """Run a Python record parser over Arrow batches of records."""
-
-    def run(batches):
-        for batch in batches:
-            fields = parse(batch["line"]).reset_index(drop=True)
-            out = batch.reset_index(drop=True)
-            for name in (*FIELDS, "fields_ok"):
-                out[name] = fields[name]
-            yield out
-
-    return records.mapInPandas(run, _PARSED_SCHEMA)
-
-
 def _user_records(store, objects, registry, bounded):
     """Records of objects tagged with a user-registered loader, decoded by its transform."""
     parts = []
@@ -237,10 +219,6 @@ def _user_records(store, objects, registry, bounded):
             recs, offsets = positioned_lines(store, objs, registry, bounded)
             base = recs.select("object_id", "loader", "row_index", F.col("row_index").alias("seq"), BLOCK, "line")
             decoded = transform(base).withColumn("raw", F.col("line"))
-        elif read_type == "object":
-            recs, offsets = positioned_lines(store, objs, registry, bounded)
-            base = recs.select("object_id", "loader", "row_index", F.col("row_index").alias("seq"), BLOCK, "line")
-            decoded = _parse_in_batches(base, transform).withColumn("raw", F.col("line"))
         else:
             recs, offsets = positioned_rows(store, objs, bounded)
             names = store.footers.select("object_id", "column_names")

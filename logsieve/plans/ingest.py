@@ -114,6 +114,17 @@ def ingest_store_logs(store: LogStore, out: str | None = None) -> DataFrame:
     return _write(log.select(*LOG_TABLE_COLUMNS), f"{out}/log")
 
 
+def ingest_log_files(store: LogStore, out: str) -> DataFrame:
+    """Whole ingestion of a store of files, whose rows name their file by bucket and key.
+
+    Everything that :func:`ingest_store_logs` writes goes to ``out``, and the
+    log by file to ``out/files``.
+    """
+    log = ingest_store_logs(store, out)
+    files = store.objects.select("object_id", "bucket", "key")
+    return _write(log.join(files, "object_id").select("bucket", "key", "row_index", *LOG_COLUMNS), f"{out}/files")
+
+
 def ingest_store_logs_strict(store: LogStore, out: str | None = None) -> DataFrame:
     """Fail-fast ingestion: any unknown loader or malformed record stops the job before writing."""
     registry = registry_of(store)

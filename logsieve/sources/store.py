@@ -94,6 +94,14 @@ class LogStore:
     def lines(self) -> DataFrame:
         return self.table("object_lines")
 
+    def lines_of(self, objects: DataFrame) -> DataFrame:
+        """Lines that hold at least those of the given objects; a store of files opens no others."""
+        return self.lines
+
+    def rows_of(self, objects: DataFrame) -> DataFrame:
+        """Parquet records that hold at least those of the given objects."""
+        return self.rows
+
     @cached_property
     def footers(self) -> DataFrame:
         return self.table("parquet_footers")
