@@ -10,6 +10,7 @@ and store, so a rerun replaces the previous output.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -329,3 +330,32 @@ def log_template_mining(spark, sf_dir):
     from logsieve.plans.mining import log_template_mining as mine
 
     return mine(_store(spark, sf_dir))
+
+
+def object_version_history(spark, sf_dir):
+    """Every version of every object, with the time for which it held."""
+    from logsieve.plans.history import object_version_history as history
+
+    return history(_store(spark, sf_dir).notifications)
+
+
+def refresh_daily_report(spark, sf_dir):
+    """Groups of the daily report that the objects uploaded since 1 April change."""
+    from logsieve.plans.daily_report import refresh_daily_report as refresh
+
+    folder = f"{job_folder(spark, 'daily_report', sf_dir)}/{uuid.uuid4().hex}"  # a report of its own each time
+    return refresh(_store(spark, sf_dir), folder, datetime(2026, 4, 1))
+
+
+def untagged_upload_alerts(spark, sf_dir):
+    """Uploads that were left without a loader tag for an hour, from the notification stream."""
+    from logsieve.streaming.alerts import watch_untagged_uploads
+
+    return watch_untagged_uploads(spark, f"{sf_dir}/store_notifications.parquet", job_folder(spark, "untagged_uploads", sf_dir))
+
+
+def retag_dry_run(spark, sf_dir):
+    """Valid records of each object under its present loader and under the one the tagging rules choose."""
+    from logsieve.plans.retag import retag_dry_run as dry_run
+
+    return dry_run(_store(spark, sf_dir))

@@ -141,30 +141,40 @@ def _json_path(key: str) -> str:
     return "$['" + key.replace("'", "\\'") + "']"
 
 
+def _json_value(spec: LoaderSpec, line: Column) -> Column:
+    """The record of a line that holds one JSON object and nothing else, else null."""
+    # Inside brackets, text after the object is an error rather than ignored.
+    only = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    alone = line.rlike(r"\}\s*$") & F.try_variant_get(only, "$[1]", "variant").isNull()
+    # Parsing turns an id written as 5.0 into 5, so the way it is written is looked at here: first
+    # whether any such value is in the line, then whether it is the record's own.
+    name = spec.json_fields[FIELDS.index("action_id_text")]
+    some = line.rlike(re.escape(json.dumps(name)) + r"\s*:\s*-?[0-9]+[.eE]")
+    own = F.coalesce(F.get_json_object(line, _json_path(name)).rlike("[.eE]"), F.lit(False))
+    return F.when(alone & ~(some & own), F.try_variant_get(only, "$[0]", "variant"))
+
+
+def parse_line(spec: LoaderSpec, line: Column) -> Column:
+    """First decode stage under one loader: the parts of a delimited line, or the value of a JSON line."""
+    if spec.is_json:
+        return _json_value(spec, line)
+    return F.split(line, re.escape(spec.separator), int(spec.fixed_fields) + 1)
+
+
+def fields_of(spec: LoaderSpec, parsed: Column) -> dict[str, Column]:
+    """Second decode stage under one loader: six text fields and fields_ok."""
+    return _json_fields(spec, parsed) if spec.is_json else _delimited_fields(spec, parsed)
+
+
 def text_split_exprs(registry: Registry, loader: Column, line: Column) -> dict[str, Column]:
     """First decode stage: split or parse each line once, by its loader.
 
     Keeping these as their own columns lets every field below refer to them
     without repeating the split or the JSON parse in generated code.
     """
-    delimited = [s for s in registry.of_type("text") if s.is_delimited]
-    parts = _case(
-        loader,
-        [(s.name, F.split(line, re.escape(s.separator), int(s.fixed_fields) + 1)) for s in delimited],
-    )
-    json_names = registry.json_loaders()
-    # Inside brackets, text after the object is an error rather than ignored.
-    only = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
-    alone = line.rlike(r"\}\s*$") & F.try_variant_get(only, "$[1]", "variant").isNull()
-    # Parsing turns an id written as 5.0 into 5, so the way it is written is looked at here: first
-    # whether any such value is in the line, then whether it is the record's own.
-    for spec in registry.of_type("text"):
-        if spec.is_json:
-            name = spec.json_fields[FIELDS.index("action_id_text")]
-            some = line.rlike(re.escape(json.dumps(name)) + r"\s*:\s*-?[0-9]+[.eE]")
-            own = F.coalesce(F.get_json_object(line, _json_path(name)).rlike("[.eE]"), F.lit(False))
-            alone = alone & ~((loader == spec.name) & some & own)
-    value = F.when(loader.isin(json_names) & alone, F.try_variant_get(only, "$[0]", "variant")) if json_names else F.lit(None)
+    specs = registry.of_type("text")
+    parts = _case(loader, [(s.name, parse_line(s, line)) for s in specs if s.is_delimited])
+    value = _case(loader, [(s.name, parse_line(s, line)) for s in specs if s.is_json])
     return {PARTS: parts.cast("array<string>"), JSON_VALUE: value.cast("variant")}
 
 
@@ -212,12 +222,8 @@ def text_field_exprs(registry: Registry, loader: Column) -> dict[str, Column]:
 
     Refers to the columns made by :func:`text_split_exprs`.
     """
-    per_loader = {}
-    for spec in registry.of_type("text"):
-        if spec.is_json:
-            per_loader[spec.name] = _json_fields(spec, F.col(JSON_VALUE))
-        elif spec.is_delimited:
-            per_loader[spec.name] = _delimited_fields(spec, F.col(PARTS))
+    specs = [s for s in registry.of_type("text") if s.is_json or s.is_delimited]
+    per_loader = {s.name: fields_of(s, F.col(JSON_VALUE if s.is_json else PARTS)) for s in specs}
     out = {}
     for f_name in (*FIELDS, "fields_ok"):
         out[f_name] = _case(loader, [(n, e[f_name]) for n, e in per_loader.items()])

@@ -52,24 +52,30 @@ def positions_within(df: DataFrame, group: str, order: str, out: str = "pos", bi
     return rank_in_blocks(blocked.join(offsets, [group, BLOCK]), group, order, out).drop(OFFSET)
 
 
-def rank_by_sort(df: DataFrame, group: str, order: list[str], out: str) -> DataFrame:
-    """Zero-based rank within ``group`` for any orderable columns, skew-safe.
+def sorted_in_parts(df: DataFrame, order: list[str]) -> DataFrame:
+    """Rows in global order, with their partition ``_pid`` and a number ``_mid`` that rises inside it.
 
-    The rows are range-partitioned and sorted on (group, order), so one large
-    group is spread over many tasks.  Each partition numbers its rows with
-    ``monotonically_increasing_id`` (consecutive inside a partition); a small
-    table of per-(partition, group) counts gives every partition its offset.
-    The numbered rows are stored before both uses, since sorting them a second
-    time could draw the partition bounds elsewhere.
+    The rows are range-partitioned, so one large group is spread over many
+    tasks.  They are stored, since sorting them a second time could draw the
+    partition bounds elsewhere.
     """
     parts = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    sorted_df = (
-        df.repartitionByRange(int(parts), group, *order)
-        .sortWithinPartitions(group, *order)
+    return (
+        df.repartitionByRange(int(parts), *order)
+        .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint()
     )
+
+
+def rank_by_sort(df: DataFrame, group: str, order: list[str], out: str) -> DataFrame:
+    """Zero-based rank within ``group`` for any orderable columns, skew-safe.
+
+    Numbers are consecutive inside a sorted partition; a small table of
+    per-(partition, group) counts gives every partition its offset.
+    """
+    sorted_df = sorted_in_parts(df, [group, *order])
     stats = sorted_df.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
     before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_o", F.coalesce(F.sum("_n").over(before), F.lit(0)))

@@ -67,7 +67,7 @@ def prepared_lines(store: LogStore, objects: DataFrame | None = None) -> DataFra
     return lines.filter(F.col("line") != "")
 
 
-def _restrict(df: DataFrame, objects: DataFrame, bounded: bool | None) -> DataFrame:
+def restrict(df: DataFrame, objects: DataFrame, bounded: bool | None) -> DataFrame:
     """Drop rows of unselected objects early when the selection is provably small.
 
     The selection is broadcast only after counting shows it holds at most
@@ -97,7 +97,7 @@ def positioned_lines(
     into a copy of the whole decode expression.
     """
     sel = objects.select("object_id", "loader")
-    blocked = with_block(_restrict(prepared_lines(store, sel), sel, bounded), "line_no")
+    blocked = with_block(restrict(prepared_lines(store, sel), sel, bounded), "line_no")
     offsets = block_offsets(blocked, "object_id").join(sel, "object_id")
     joined = blocked.join(offsets, ["object_id", BLOCK])
     if decode is not None:
@@ -117,7 +117,7 @@ def positioned_rows(store: LogStore, objects: DataFrame, bounded: bool | None =
     """
     sel = objects.select("object_id", "loader")
     rows = store.rows_of(sel).select("object_id", "row_index", "vals")
-    blocked = with_block(_restrict(rows, sel, bounded), "row_index")
+    blocked = with_block(restrict(rows, sel, bounded), "row_index")
     offsets = block_offsets(blocked, "object_id").join(sel, "object_id")
     joined = blocked.join(offsets, ["object_id", BLOCK])
     if decode is not None:

@@ -6,8 +6,7 @@ and message templates.
   to the smallest such object (a star), never all pairs, so a line found in
   a third of all objects adds one edge per object, not a quadratic number.
 * ``sniff_object_format`` decodes every text object with every registered
-  text loader in one pass (each line is repeated once per text loader, a
-  small fixed factor) and reports the share of valid records per loader.
+  text loader in one pass and reports the share of valid records per loader.
 * ``suggest_loader_for_untagged`` learns, from objects whose tag names a
   registered loader, which loader goes with each content profile (key
   extension, Parquet footer, best-decoding loader) and applies it to the
@@ -25,8 +24,8 @@ from pyspark.sql import functions as F
 from logsieve.functions.columns import tag_of_meta
 from logsieve.operators import components
 from logsieve.operators.catalog import object_tags, resolve_read_type
-from logsieve.operators.loaders import text_field_exprs, text_split_exprs
-from logsieve.operators.records import conform, positioned_lines, registry_of
+from logsieve.operators.fit import text_fit
+from logsieve.operators.records import positioned_lines, registry_of
 from logsieve.plans.ingest import union_sources
 from logsieve.sources.store import LogStore
 
@@ -78,20 +77,8 @@ def duplicate_object_groups(store: LogStore) -> DataFrame:
 
 def loader_shares(store: LogStore) -> DataFrame:
     """(object_id, loader, records, valid, valid_share) for every text object and text loader."""
-    registry = registry_of(store)
-    names = [s.name for s in registry.of_type("text") if s.is_json or s.is_delimited]
-    text = resolve_read_type(store).filter(F.col("read_type") == "text").select("object_id", F.lit("").alias("loader"))
-    lines, _ = positioned_lines(store, text, registry, bounded=False)
-    headers = registry.header_loaders()
-    per_loader = lines.select(
-        "object_id", "row_index", "line", F.explode(F.array(*[F.lit(n) for n in names])).alias("loader")
-    ).filter(~(F.col("loader").isin(headers) & (F.col("row_index") == 0)) if headers else F.lit(True))
-    split = per_loader.select("*", *[e.alias(n) for n, e in text_split_exprs(registry, F.col("loader"), F.col("line")).items()])
-    fields = split.select("*", *[e.alias(n) for n, e in text_field_exprs(registry, F.col("loader")).items()])
-    typed = conform(fields, registry.json_loaders())
-    counts = typed.groupBy("object_id", "loader").agg(
-        F.count(F.lit(1)).alias("records"), F.count_if(~F.col("malformed")).alias("valid")
-    )
+    text = resolve_read_type(store).filter(F.col("read_type") == "text")
+    counts = text_fit(store, text).filter("records > 0")
     return counts.withColumn("valid_share", F.col("valid") / F.col("records"))
 
 

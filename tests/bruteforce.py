@@ -123,13 +123,16 @@ def _typed(fields):
     return [date, time_text, action, role, ident, desc], False
 
 
-def decode(base: str) -> dict[tuple[int, int], tuple[list, bool]]:
-    """(object_id, row_index) -> (six typed values, malformed) for every known-loader object."""
+def decode(base: str, given: dict[int, str] | None = None) -> dict[tuple[int, int], tuple[list, bool]]:
+    """(object_id, row_index) -> (six typed values, malformed) for every known-loader object.
+
+    ``given`` replaces the store's tags.
+    """
     regs = loaders(base)
     lines = kept_lines(base)
     prows = parquet_records(base)
     out = {}
-    for oid, tag in tags(base).items():
+    for oid, tag in (tags(base) if given is None else given).items():
         spec = regs.get(tag) if tag is not None else None
         if spec is None:
             continue
