@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsieve.functions.columns import bucket_of, key_of, tag_of_meta
+from logsieve.operators.prefixes import match_prefixes
 from logsieve.sources.store import LogStore
 
 
@@ -321,55 +322,43 @@ def prefix_requests(store: LogStore) -> DataFrame:
     return reqs.select("request_id", bucket_of(F.col("path")).alias("bucket"), key_of(F.col("path")).alias("prefix"))
 
 
-def _status(cat_cols_present: F.Column, bucket_known: F.Column) -> F.Column:
+def _status(present: F.Column, absent: str) -> F.Column:
+    """Status of an entry or object; needs the columns bucket_exists, tag and known."""
     return (
-        F.when(~bucket_known, F.lit("missing_bucket"))
-        .when(F.col("object_id").isNull(), F.lit("missing_object"))
+        F.when(F.col("bucket_exists").isNull(), F.lit("missing_bucket"))
+        .when(~present, F.lit(absent))
         .when(F.col("tag").isNull(), F.lit("untagged"))
         .when(~F.col("known"), F.lit("unknown_loader"))
         .otherwise(F.lit("ok"))
     )
 
 
+def list_entry_status(store: LogStore) -> DataFrame:
+    """Entries of list reads with their object, if there is one, and status."""
+    cat = catalog(store).select("object_id", "bucket", "key", "tag", "known")
+    buckets = F.broadcast(store.buckets.select("bucket", F.lit(True).alias("bucket_exists")))
+    entries = request_entries(store).join(cat, ["bucket", "key"], "left").join(buckets, "bucket", "left")
+    return entries.withColumn("status", _status(F.col("object_id").isNotNull(), "missing_object")).drop("bucket_exists")
+
+
 def validate_objects(store: LogStore) -> DataFrame:
     """Status of each listed entry and each prefix-selected object of every request.
 
-    Prefix requests are matched against the listing with a join on bucket and
-    a starts-with condition; requests are few compared with objects, so the
-    request side is the one broadcast when its measured size allows.
+    A prefix that selects nothing gives one row, with the prefix as its key.
     """
-    cat = catalog(store).select("object_id", "bucket", "key", "tag", "known")
-    buckets = F.broadcast(store.buckets.select(F.col("bucket").alias("_b")))
-
-    entries = request_entries(store)
-    listed = (
-        entries.join(cat, ["bucket", "key"], "left")
-        .join(buckets, F.col("bucket") == F.col("_b"), "left")
-        .select(
-            "request_id",
-            "entry_index",
-            "bucket",
-            "key",
-            _status(None, F.col("_b").isNotNull()).alias("status"),
-        )
-    )
-
-    pre = prefix_requests(store)
-    matched = pre.join(
-        cat.withColumnRenamed("bucket", "_ob"),
-        (F.col("_ob") == F.col("bucket")) & F.col("key").startswith(F.col("prefix")),
-        "left",
-    ).join(buckets, F.col("bucket") == F.col("_b"), "left")
+    columns = ("request_id", "entry_index", "bucket", "key", "status")
+    listed = list_entry_status(store).select(*columns)
+
+    buckets = F.broadcast(store.buckets.select("bucket", F.lit(True).alias("bucket_exists")))
+    requests = prefix_requests(store).join(buckets, "bucket", "left")
+    objects = catalog(store).select("object_id", "bucket", "key", "tag", "known")
+    matches = match_prefixes(objects, requests).drop("bucket")
+    matched = requests.join(matches, "request_id", "left")
     prefixed = matched.select(
         "request_id",
         F.lit(None).cast("int").alias("entry_index"),
         "bucket",
-        F.coalesce(F.col("key"), F.col("prefix")).alias("key"),
-        F.when(F.col("_b").isNull(), F.lit("missing_bucket"))
-        .when(F.col("object_id").isNull(), F.lit("no_match"))
-        .when(F.col("tag").isNull(), F.lit("untagged"))
-        .when(~F.col("known"), F.lit("unknown_loader"))
-        .otherwise(F.lit("ok"))
-        .alias("status"),
+        F.coalesce("key", "prefix").alias("key"),
+        _status(F.col("object_id").isNotNull(), "no_match").alias("status"),
     )
     return listed.unionByName(prefixed)

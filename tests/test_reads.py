@@ -4,9 +4,15 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 from logsieve import open_store
+from logsieve.operators.catalog import validate_objects
+from logsieve.operators.prefixes import match_prefixes
 from logsieve.plans import ingest, reads
 
+from . import bruteforce
+
 
 def test_preview_is_head_of_read_order(spark, small_store_dir):
     store = open_store(spark, small_store_dir)
@@ -78,3 +84,69 @@ def test_failed_requests_are_reported_and_the_others_served(spark, data_dir, scr
     names = {r.object_id: (r.bucket, r.key) for r in store.objects.collect()}
     served = rows.select("request_id", "object_index", "object_id").distinct().collect()
     assert served and all(selected[r.request_id][r.object_index] == names[r.object_id] for r in served)
+
+
+def test_served_rows_equal_a_plain_decoder(spark, small_store_dir):
+    store = open_store(spark, small_store_dir)
+    decoded = bruteforce.decode(small_store_dir)
+    kept = {oid: (n, first) for oid, (_, n, first) in bruteforce.truncation(decoded).items()}
+    per_object: dict = {}
+    for (oid, row), (values, _) in decoded.items():
+        if oid in kept and (kept[oid][1] is None or row < kept[oid][1]):
+            per_object.setdefault(oid, []).append((row, values))
+    names = ("Date", "Time", "Action", "Role", "ActionID", "Description")
+    asked = {}
+    for r in store.read_requests.collect():
+        asked[r.request_id] = names if r.columns is None else [c.strip() for c in r.columns.split(",")]
+    rows = reads.serve_read_requests(store)
+    selected = {(r.request_id, r.object_index, r.object_id) for r in rows.collect()}
+    want = {
+        (request, index, oid, row, *[v if c in asked[request] else None for c, v in zip(names, values)])
+        for request, index, oid in selected
+        for row, values in per_object[oid]
+    }
+    got = [tuple(r) for r in rows.collect()]
+    assert len(got) == len(want) and set(got) == want
+
+
+@pytest.mark.parametrize("store_fixture", ["small_store_dir", "odd_store_dir"])
+def test_every_entry_and_selected_object_gets_a_status(spark, request, store_fixture):
+    base = request.getfixturevalue(store_fixture)
+    store = open_store(spark, base)
+    buckets, loaders = ({r[column] for r in bruteforce.table(base, name)} for name, column in (("buckets", "bucket"), ("loaders", "loader")))
+    tags = bruteforce.tags(base)
+    keys = {(o["bucket"], o["key"]): tags[o["object_id"]] for o in bruteforce.table(base, "store_objects")}
+
+    def status(bucket, key, absent):
+        if bucket not in buckets:
+            return "missing_bucket"
+        if (bucket, key) not in keys:
+            return absent
+        tag = keys[bucket, key]
+        return "untagged" if tag is None else "ok" if tag in loaders else "unknown_loader"
+
+    want = []
+    for r in store.read_requests.collect():
+        if r.read_mode == "specific":
+            for i, entry in enumerate(r.path.split(",")):
+                bucket, _, key = entry.strip(" ").partition("/")
+                want.append((r.request_id, i, bucket, key, status(bucket, key, "missing_object")))
+        else:
+            bucket, _, prefix = r.path.partition("/")
+            hits = [k for b, k in keys if b == bucket and k.startswith(prefix)] or [prefix]
+            want += [(r.request_id, None, bucket, k, status(bucket, k, "no_match") if (bucket, k) in keys or bucket not in buckets else "no_match") for k in hits]
+    assert Counter(map(tuple, validate_objects(store).collect())) == Counter(want)
+
+
+def test_prefixes_select_neighbouring_keys(spark):
+    """Made-up keys in two buckets, with prefixes that end inside a letter's place in the order."""
+    keys = [("b", k) for k in ("a", "a/", "a/1", "a/2", "a0", "aa", "ab", "b", "\u00e9t\u00e9", "\u00ea", "\U0001f600x", "")] + [("c", "a/1")]
+    prefixes = ["", "a", "a/", "a/1", "b", "bb", "\u00e9", "\U0001f600", "z"]
+    objects = spark.createDataFrame([(i, *k) for i, k in enumerate(keys)], "object_id long, bucket string, key string")
+    requests = spark.createDataFrame([(i, b, p) for i, (b, p) in enumerate((b, p) for b in "bcd" for p in prefixes)], "request_id long, bucket string, prefix string")
+    want = set()
+    for r in requests.collect():
+        hits = sorted((k.encode(), i) for i, (b, k) in enumerate(keys) if b == r.bucket and k.startswith(r.prefix))
+        want |= {(r.request_id, position, i) for position, (_, i) in enumerate(hits)}
+    got = match_prefixes(objects, requests).select("request_id", "position", "object_id").collect()
+    assert len(got) == len(want) and set(map(tuple, got)) == want
