@@ -61,6 +61,11 @@ class StoreOptions:
         }
 
 
+def hadoop_options(options: StoreOptions | None) -> dict[str, str]:
+    """Reader options of a read, batch or stream; none without store options."""
+    return {} if options is None else options.hadoop_options()
+
+
 class LogStore:
     """Lazy handle on the tables that describe one object store."""
 
@@ -81,10 +86,7 @@ class LogStore:
         return self._registry
 
     def table(self, name: str) -> DataFrame:
-        reader = self.spark.read
-        if self.options is not None:
-            reader = reader.options(**self.options.hadoop_options())
-        return reader.parquet(f"{self.base}/{name}.parquet")
+        return self.spark.read.options(**hadoop_options(self.options)).parquet(f"{self.base}/{name}.parquet")
 
     @cached_property
     def objects(self) -> DataFrame:

@@ -16,11 +16,12 @@ number, so a batch that is run again replaces what it wrote:
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.streaming.catalog import notification_stream
+from logsieve.sources.store import StoreOptions
+from logsieve.streaming.catalog import table_stream
+from logsieve.streaming.state import stored_batches
 
 UPLOAD = ("event_seq", "event_time", "bucket", "key", "etag")
 _KEY = ["bucket", "key", "hour"]
@@ -59,17 +60,6 @@ def _untagged(events: DataFrame) -> DataFrame:
     return events.filter(F.col("event_name").startswith("s3:ObjectCreated:") & F.col("tag").isNull()).select(*UPLOAD).distinct()
 
 
-def _stored(spark: SparkSession, folder: str, table: str, schema: str, before: int | None = None) -> DataFrame:
-    """All batches of a table, or those before one."""
-    try:
-        rows = spark.read.schema(f"{schema}, batch long").parquet(f"{folder}/{table}")
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        rows = spark.createDataFrame([], f"{schema}, batch long")
-    return (rows if before is None else rows.filter(F.col("batch") < before)).drop("batch")
-
-
 _UPLOADS = "event_seq long, event_time timestamp_ntz, bucket string, key string, etag string"
 _HOURS = "bucket string, key string, hour timestamp_ntz, last struct<event_time: timestamp_ntz, event_seq: long>, first timestamp_ntz"
 
@@ -80,7 +70,7 @@ def watch_batch(events: DataFrame, batch_id: int, folder: str) -> None:
     events = events.withColumn("event_time", F.col("event_time").cast("timestamp_ntz"))
     _hours(events).write.mode("overwrite").parquet(f"{folder}/hours/batch={batch_id}")
     new_hours = spark.read.parquet(f"{folder}/hours/batch={batch_id}")
-    known = _stored(spark, folder, "hours", _HOURS, batch_id).join(_untagged(events).select("bucket", "key").distinct(), ["bucket", "key"], "left_semi")
+    known = stored_batches(spark, f"{folder}/hours", _HOURS, batch_id).join(_untagged(events).select("bucket", "key").distinct(), ["bucket", "key"], "left_semi")
     _unsettled(_untagged(events), known.unionByName(new_hours)).write.mode("overwrite").parquet(f"{folder}/uploads/batch={batch_id}")
     waiting = _open_uploads(spark, folder, batch_id)
     settled = waiting.join(_unsettled(waiting, new_hours).select("event_seq"), "event_seq", "left_anti")
@@ -88,8 +78,8 @@ def watch_batch(events: DataFrame, batch_id: int, folder: str) -> None:
 
 
 def _open_uploads(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame:
-    settled = _stored(spark, folder, "settled", "event_seq long", before)
-    return _stored(spark, folder, "uploads", _UPLOADS, before).dropDuplicates(["event_seq"]).join(settled, "event_seq", "left_anti").select(*UPLOAD)
+    settled = stored_batches(spark, f"{folder}/settled", "event_seq long", before)
+    return stored_batches(spark, f"{folder}/uploads", _UPLOADS, before).dropDuplicates(["event_seq"]).join(settled, "event_seq", "left_anti").select(*UPLOAD)
 
 
 def untagged_upload_alerts(spark: SparkSession, folder: str, now=None) -> DataFrame:
@@ -102,13 +92,15 @@ def untagged_upload_alerts(spark: SparkSession, folder: str, now=None) -> DataFr
     return rows if now is None else rows.filter(F.col("event_time") + F.expr("interval 1 hour") < F.lit(now))
 
 
-def watch_untagged_uploads(spark: SparkSession, notifications_path: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def watch_untagged_uploads(
+    spark: SparkSession, notifications_path: str, folder: str, files_per_batch: int | None = None, options: StoreOptions | None = None
+) -> DataFrame:
     """Consume the notifications available now and return the alerts that stand.
 
     Progress is kept under ``folder``; a later run goes on with what is new.
     """
     query = (
-        notification_stream(spark, notifications_path, files_per_batch)
+        table_stream(spark, notifications_path, files_per_batch, options)
         .writeStream.foreachBatch(lambda batch, batch_id: watch_batch(batch, batch_id, folder))
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)

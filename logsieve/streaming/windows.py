@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from logsieve.functions.columns import action_upper, event_ts, tag_of_meta
 from logsieve.operators.records import decode_records, registry_of
 from logsieve.sources.store import LogStore
-from logsieve.streaming.catalog import notification_stream
-from logsieve.streaming.state import stream_path
+from logsieve.streaming.catalog import table_stream
+from logsieve.streaming.state import stored_batches
 
 
 def object_event_windows(
@@ -34,7 +34,7 @@ def object_event_windows(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Hourly creations, removals and bytes created per bucket, by event time."""
-    events = notification_stream(spark, notifications_path, files_per_batch).dropDuplicates(["event_seq"])
+    events = table_stream(spark, notifications_path, files_per_batch).dropDuplicates(["event_seq"])
     created = F.col("event_name").startswith("s3:ObjectCreated:")
     counts = events.groupBy(F.window("event_time", "1 hour").alias("w"), "bucket").agg(
         F.count_if(created).alias("created"),
@@ -59,24 +59,23 @@ def object_event_windows(
     return spark.read.parquet(f"{out}/snapshot")
 
 
-def _object_stream(spark: SparkSession, objects_path: str, files_per_batch: int | None) -> DataFrame:
-    schema = spark.read.parquet(objects_path).schema
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(stream_path(objects_path))
-
-
 def action_count_windows(store: LogStore, state_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Hourly records and distinct roles per upper-cased action, as objects appear."""
+    """Hourly records and distinct roles per upper-cased action, as objects appear.
+
+    An object counts once, however often the listing names it.
+    """
     spark = store.spark
     registry = registry_of(store)
     partials = f"{state_dir.rstrip('/')}/action_count_windows/partials"
+    counted = f"{state_dir.rstrip('/')}/action_count_windows/counted"
 
     def count_batch(objects: DataFrame, batch_id: int) -> None:
         sel = objects.select("object_id", tag_of_meta("meta").alias("loader")).filter(
             F.col("loader").isin(registry.names)
         )
+        before = stored_batches(spark, counted, "object_id long", batch_id)
+        sel = sel.dropDuplicates(["object_id"]).join(before, "object_id", "left_anti")
+        sel.select("object_id").write.mode("overwrite").parquet(f"{counted}/batch={batch_id}")
         recs = decode_records(store, sel, registry, policy="truncate")
         ts = event_ts("Date", "Time")
         part = (
@@ -87,7 +86,7 @@ def action_count_windows(store: LogStore, state_dir: str, files_per_batch: int |
         part.write.mode("overwrite").parquet(f"{partials}/batch={batch_id}")
 
     query = (
-        _object_stream(spark, f"{store.base}/store_objects.parquet", files_per_batch)
+        table_stream(spark, f"{store.base}/store_objects.parquet", files_per_batch, store.options)
         .writeStream.foreachBatch(count_batch)
         .option("checkpointLocation", f"{state_dir.rstrip('/')}/checkpoint/action_count_windows")
         .trigger(availableNow=True)

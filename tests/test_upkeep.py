@@ -8,13 +8,17 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from logsieve import open_store
 from logsieve.plans import daily_report, ingest, reports
 from logsieve.plans.history import object_version_history
 from logsieve.plans.retag import retag_dry_run
+from logsieve.sources.store import StoreOptions
 from logsieve.streaming.alerts import untagged_upload_alerts, watch_untagged_uploads
+from logsieve.streaming.windows import action_count_windows
 
 from . import bruteforce
 
@@ -116,3 +120,28 @@ def test_retagging_preview_counts_what_a_loader_would_give(spark, request, store
             decoded = bruteforce.decode(base, {r.object_id: tag}) if tag else {}
             assert records == sum(not malformed for _, malformed in decoded.values()), r
         assert r.effect == {-1: "loses", 0: "same", 1: "gains"}[(r.new_records > r.current_records) - (r.new_records < r.current_records)]
+
+
+def test_batch_and_stream_reads_carry_the_store_options(spark, small_store_dir, tmp_path, monkeypatch):
+    seen = []
+    for reader in (DataFrameReader, DataStreamReader):
+        monkeypatch.setattr(reader, "options", lambda self, _kind=reader, **given: seen.append((_kind, given)) or self)
+    options = StoreOptions("http://localhost:1", "made-up", "made-up")
+    open_store(spark, small_store_dir, options).objects.count()
+    source = f"{small_store_dir}/store_notifications.parquet"
+    assert watch_untagged_uploads(spark, source, str(tmp_path), options=options).columns
+    assert {kind for kind, _ in seen} == {DataFrameReader, DataStreamReader}
+    assert all(given["fs.s3a.endpoint"] == options.endpoint and given["fs.s3a.secret.key"] == "made-up" for _, given in seen)
+
+
+def test_an_object_listed_again_is_counted_once(spark, small_store_dir, tmp_path):
+    store = open_store(spark, small_store_dir)
+    want = {tuple(r) for r in action_count_windows(store, str(tmp_path / "once")).collect()}
+    os.makedirs(tmp_path / "again/store_objects.parquet")
+    listing = pq.read_table(f"{small_store_dir}/store_objects.parquet")
+    for i, rows in enumerate((listing, listing.slice(0, 20))):
+        pq.write_table(rows, tmp_path / f"again/store_objects.parquet/{i}.parquet")
+    for name in ("object_lines", "parquet_rows", "parquet_footers", "loaders"):
+        os.symlink(f"{small_store_dir}/{name}.parquet", tmp_path / f"again/{name}.parquet")
+    again = action_count_windows(open_store(spark, str(tmp_path / "again")), str(tmp_path / "state"), files_per_batch=1)
+    assert want and {tuple(r) for r in again.collect()} == want
