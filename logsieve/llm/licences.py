@@ -30,6 +30,7 @@ NOTICES = {
         'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
         "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and "
         "to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
+        "Licensed under the MIT License.",
     ),
     "GPL-3.0-only": ("This work is licensed under the GNU General Public License, version 3.",),
     "GPL-2.0-only": ("This work is licensed under the GNU General Public License, version 2.",),
@@ -38,11 +39,16 @@ NOTICES = {
         "Licensed under the Mozilla Public License, version 2.0.",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
-    "BSD-3-Clause": (
-        "Released under the BSD 3-Clause License.",
+    "BSD-2-Clause": ("Released under the BSD 2-Clause License.",),
+    "BSD-3-Clause": ("Released under the BSD 3-Clause License.",),
+    # The sentence with which both begin doesn't tell them apart; their full texts do.
+    "BSD-2-Clause OR BSD-3-Clause": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
         "following conditions are met:",
     ),
+    "0BSD": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+    ),
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies.",
@@ -85,6 +91,10 @@ def _whole_texts() -> dict[str, tuple[str, ...]]:
 for _more in (_gnu_headers(), _whole_texts()):
     NOTICES |= {name: NOTICES.get(name, ()) + texts for name, texts in _more.items()}
 
+# The tag by which source files name their licence.
+for _name in [name for name in NOTICES if " " not in name and name != "all-rights-reserved"]:
+    NOTICES[_name] = (*NOTICES[_name][:-1], f"SPDX-License-Identifier: {_name}", NOTICES[_name][-1])
+
 LEAST_DICE = 0.8
 
 _WORDS = re.compile(r"[^\W_]+")

@@ -16,12 +16,13 @@ from logsieve.operators.components import lookup
 
 LEAST_SITES = 10
 NEAR = 0.25  # estimates within this share of the threshold are counted exactly
+SPACE = " \t\r\x0b\x0c\u00a0\u3000"  # around a line, such as the carriage return of some line ends
 LEAST_LEFT = 0.2  # share that must remain of a text that other rows copy
 
 
 def _lines(df: DataFrame, key: str, text: str, site: str) -> DataFrame:
     """(key, whole, at, line, chars, total, site) for every line that is not blank, without its surrounding space."""
-    line = F.trim(F.col("_line"))
+    line = F.trim(F.col("_line"), F.lit(SPACE))
     parts = df.select(
         F.col(key).alias("key"),
         F.xxhash64(text).alias("whole"),

@@ -242,9 +242,18 @@ def near_duplicate_groups(
 
 
 def keep_one_of_each_group(df: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``df`` without those that near-duplicate grouping does not keep."""
-    groups = near_duplicate_groups(df, words, percent, key, text)
-    return df.join(_small_side(groups.filter("not kept").select(key).distinct().checkpoint()), key, "left_anti").select(df.columns)
+    """The rows of ``df`` without those that near-duplicate grouping does not keep.
+
+    Of rows that have the same key and the same text, one stays.
+    """
+    groups = near_duplicate_groups(df, words, percent, key, text).select(key, "kept").checkpoint()
+    gone = groups.filter("not kept").select(key).distinct()
+    repeated = groups.filter(f"kept and {key} is not null").groupBy(key).count().filter("count > 1").select(key).checkpoint()
+    if repeated.isEmpty():
+        return df.join(_small_side(gone.checkpoint()), key, "left_anti").select(df.columns)
+    once = df.join(_small_side(gone.unionByName(repeated).distinct().checkpoint()), key, "left_anti").select(df.columns)
+    again = df.join(_small_side(repeated), key, "left_semi").select(df.columns)
+    return once.unionByName(again.dropDuplicates([key, text]))
 
 
 def _class_links(df: DataFrame, classes: DataFrame, words: int, percent: int, key: str, text: str, region: int) -> DataFrame:

@@ -99,7 +99,7 @@ def _with_borders(df: DataFrame, key: str, text: str, blocks: int) -> DataFrame:
     """
     rows = df.select(key, text, F.coalesce(key, F.lit(-(1 << 63))).alias("_order"))
     cuts = rows.approxQuantile("_order", [i / blocks for i in range(1, blocks)], 0.2 / blocks)
-    splits = [-math.inf, *sorted(set(cuts)), math.inf]
+    splits = [-math.inf, *(sorted(set(cuts)) or [0.0]), math.inf]  # an empty table has no quantiles
     dealt = Bucketizer(splits=splits, inputCol="_order", outputCol="_bucket").transform(rows)
     dealt = dealt.select(*rows.columns, (-F.col("_bucket")).cast("int").alias("_block"), F.lit(False).alias("_borrowed"))
     # One row for each block, so this table is small whatever the data.
