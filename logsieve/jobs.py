@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from logsieve import open_store
 from logsieve.operators import catalog as cat
 from logsieve.operators.records import LOG_COLUMNS
-from logsieve.plans import approx, ingest, loads, notifications, reads, reports
+from logsieve.plans import accounts, approx, ingest, loads, notifications, reads, recovery, reports, timeline
 from logsieve.sources.workspace import job_folder
 
 
@@ -359,3 +359,38 @@ def retag_dry_run(spark, sf_dir):
     from logsieve.plans.retag import retag_dry_run as dry_run
 
     return dry_run(_store(spark, sf_dir))
+
+
+def schema_drift_over_time(spark, sf_dir):
+    return cat.schema_drift_over_time(_store(spark, sf_dir))
+
+
+def read_request_outcomes(spark, sf_dir):
+    return reads.read_request_outcomes(_store(spark, sf_dir))
+
+
+def read_load_by_loader(spark, sf_dir):
+    return accounts.read_load_by_loader(_store(spark, sf_dir))
+
+
+def audit_stored_records(spark, sf_dir):
+    return accounts.audit_stored_records(_store(spark, sf_dir))
+
+
+def merge_logs_by_time(spark, sf_dir):
+    return timeline.merge_logs_by_time(_store(spark, sf_dir), job_folder(spark, "merged_log", sf_dir))
+
+
+def user_sessions(spark, sf_dir):
+    return timeline.user_sessions(_store(spark, sf_dir))
+
+
+def recover_unread_logs(spark, sf_dir):
+    return recovery.recover_unread_logs(_store(spark, sf_dir), job_folder(spark, "recovered_logs", sf_dir))
+
+
+def ingest_growing_logs(spark, sf_dir):
+    """Decode the lines that arrived since the last run and return the whole log."""
+    from logsieve.streaming.growing import ingest_growing_logs as ingest_lines
+
+    return ingest_lines(_store(spark, sf_dir), job_folder(spark, "growing_logs", sf_dir))

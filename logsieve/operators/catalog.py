@@ -217,6 +217,23 @@ def parquet_schema_groups(store: LogStore) -> DataFrame:
     )
 
 
+SCHEMA_DRIFT_OVER_TIME_SQL = """
+SELECT CAST(modified_at AS DATE) AS day, column_names, column_types, count(*) AS objects, min(object_id) AS first_object_id,
+       CAST(modified_at AS DATE) = min(CAST(modified_at AS DATE)) OVER (PARTITION BY column_names, column_types) AS new_schema
+FROM parquet_footers JOIN store_objects USING (object_id)
+GROUP BY CAST(modified_at AS DATE), column_names, column_types
+"""
+
+
+def schema_drift_over_time(store: LogStore) -> DataFrame:
+    """Physical Parquet schemas of each day's objects, and whether a schema was never seen before that day."""
+    days = store.objects.select("object_id", F.to_date("modified_at").alias("day"))
+    schemas = store.footers.join(days, "object_id").groupBy("day", "column_names", "column_types")
+    daily = schemas.agg(F.count(F.lit(1)).alias("objects"), F.min("object_id").alias("first_object_id"))
+    first = F.min("day").over(Window.partitionBy("column_names", "column_types"))
+    return daily.withColumn("new_schema", F.col("day").eqNullSafe(first))
+
+
 # --------------------------------------------------------------------------- #
 # Bulk tagging from the rule table
 # --------------------------------------------------------------------------- #

@@ -69,6 +69,15 @@ def sorted_in_parts(df: DataFrame, order: list[str]) -> DataFrame:
     )
 
 
+def number_in_order(rows: DataFrame, out: str) -> DataFrame:
+    """Number the rows of :func:`sorted_in_parts` from 0 without gaps, where they are."""
+    parts = rows.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))  # one row for each partition
+    before = F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
+    parts = parts.select("_pid", F.coalesce(before, F.lit(0)).alias("_before"))
+    inside = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))  # the upper bits hold the partition
+    return rows.join(F.broadcast(parts), "_pid").withColumn(out, F.col("_before") + inside).drop("_pid", "_mid", "_before")
+
+
 def rank_by_sort(df: DataFrame, group: str, order: list[str], out: str) -> DataFrame:
     """Zero-based rank within ``group`` for any orderable columns, skew-safe.
 

@@ -182,17 +182,21 @@ RECORD_COLUMNS = (
 RECORD_OUTPUT = (*RECORD_COLUMNS, *LOG_COLUMNS, "malformed", "reason")
 
 
-def _text_records(store, objects, registry, bounded):
-    builtin = [s.name for s in registry.of_type("text") if s.is_json or s.is_delimited]
+def decode_lines(lines: DataFrame, registry: Registry) -> DataFrame:
+    """Typed records of prepared lines that carry their loader; lines of other than built-in text loaders are dropped."""
+    lines = lines.filter(F.col("loader").isin(builtin_text_loaders(registry))).withColumn("raw", F.col("line"))
+    split = _with_fields(lines, text_split_exprs(registry, F.col("loader"), F.col("line")))
+    fields = _with_fields(split, text_field_exprs(registry, F.col("loader")))
+    return conform(fields.drop("_parts", "_json"), registry.json_loaders())
 
-    def decode(lines: DataFrame) -> DataFrame:
-        lines = lines.filter(F.col("loader").isin(builtin)).withColumn("raw", F.col("line"))
-        split = _with_fields(lines, text_split_exprs(registry, F.col("loader"), F.col("line")))
-        fields = _with_fields(split, text_field_exprs(registry, F.col("loader")))
-        return conform(fields.drop("_parts", "_json"), registry.json_loaders())
 
-    objects = objects.filter(F.col("loader").isin(builtin))
-    recs, offsets = positioned_lines(store, objects, registry, bounded, decode)
+def builtin_text_loaders(registry: Registry) -> list[str]:
+    return [s.name for s in registry.of_type("text") if s.is_json or s.is_delimited]
+
+
+def _text_records(store, objects, registry, bounded):
+    objects = objects.filter(F.col("loader").isin(builtin_text_loaders(registry)))
+    recs, offsets = positioned_lines(store, objects, registry, bounded, lambda lines: decode_lines(lines, registry))
     return recs.withColumn("seq", F.col("row_index")).select(*RECORD_OUTPUT), offsets
 
 
