@@ -31,7 +31,7 @@ UNKNOWN = "und"
 def _letters() -> np.ndarray:
     """For every code point its lower-case form, or 0 if it is no letter."""
     table = np.zeros(0x110000, np.uint32)
-    for code in range(0x32000):  # letters end in the third plane
+    for code in range(0x40000):  # no later plane holds letters
         sign = chr(code)
         if sign.isalpha():
             table[code] = ord(sign.lower()[0])
@@ -103,14 +103,18 @@ def learn_languages(df: DataFrame, language: str = "lang", text: str = "text") -
     return Languages(names, np.log(counts / counts.sum(1, keepdims=True)).astype(np.float32))
 
 
-def mixtures(column: pa.Array, model: Languages) -> tuple[np.ndarray, np.ndarray]:
-    """Share of each language in each text (zero outside its chosen set), and its number of letters."""
+def mixtures(column: pa.Array, model: Languages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Share of each language in each text (zero outside its chosen set), its number of letters, and the evidence.
+
+    The evidence is the logarithm of how much likelier the chosen languages
+    make the text than trigrams drawn evenly from all cells would.
+    """
     owner, cell, counts, letters = trigrams(column)
     n, kinds = len(column), len(model.names)
     shares = np.full((n, kinds), 1 / max(kinds, 1))
     filled, starts = np.unique(owner, return_index=True)
     if not kinds or not len(filled):
-        return np.zeros((n, kinds)), letters
+        return np.zeros((n, kinds)), letters, np.zeros(n)
     logs = model.likelihoods[:, cell]
     likely = np.exp(logs - logs.max(0)).T
     total = np.add.reduceat(counts, starts)
@@ -127,16 +131,21 @@ def mixtures(column: pa.Array, model: Languages) -> tuple[np.ndarray, np.ndarray
         better = fit > best
         best = np.maximum(best, fit)
         chosen[filled[better]] = some[filled[better]]
-    return chosen, letters
+    evidence = np.zeros(n)
+    likelihood = np.log((likely * chosen[owner]).sum(1) + 1e-30) + logs.max(0)
+    evidence[filled] = np.add.reduceat(counts * (likelihood + BITS * np.log(2)), starts)
+    return chosen, letters, evidence
 
 
 def identify_languages(
     df: DataFrame, model: Languages, carried: tuple[str, ...] = ("doc_id",), text: str = "text", prefix: str = ""
 ) -> DataFrame:
-    """The ``carried`` columns, lang_pred, score and languages of every row; ``prefix`` goes before the new names.
+    """The ``carried`` columns, lang_pred, score, languages and evidence of every row; ``prefix`` goes before the new names.
 
     ``languages`` lists the chosen languages, largest share first; lang_pred
-    is the first of them and score its share.  A null text or one without
+    is the first of them and score its share.  ``evidence`` is clearly above 0
+    for a text in learnt languages, the more so the longer it is, and below 0
+    for one that none of them explains.  A null text or one without
     letters is ``und`` with score 0 and no languages.  A text whose letters
     all stand alone tells no language apart and gets the model's first one
     with score 0; a model without languages calls everything ``und``.
@@ -144,18 +153,18 @@ def identify_languages(
     """
     carried = list(carried)
     schema = df.select(carried).schema.add(f"{prefix}lang_pred", "string").add(f"{prefix}score", "double")
-    schema = schema.add(f"{prefix}languages", ArrayType(StringType()))
+    schema = schema.add(f"{prefix}languages", ArrayType(StringType())).add(f"{prefix}evidence", "double")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "_text"):
-            shares, letters = mixtures(batch.column("_text"), model)
+            shares, letters, evidence = mixtures(batch.column("_text"), model)
             names, scores, sets = [], [], []
             for own, count in zip(shares, letters):
                 order = [i for i in np.argsort(-own, kind="stable").tolist() if own[i] > 0]
                 sets.append([model.names[i] for i in order])
                 scores.append(float(own[order[0]]) if order else 0.0)
                 names.append(sets[-1][0] if order else model.names[0] if count and model.names else UNKNOWN)
-            columns = [pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(sets, pa.list_(pa.string()))]
+            columns = [pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(sets, pa.list_(pa.string())), pa.array(evidence)]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in carried), *columns], names=schema.names)
 
     return df.select(*carried, F.col(text).alias("_text")).mapInArrow(run, schema)

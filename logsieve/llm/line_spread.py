@@ -72,7 +72,8 @@ def remove_widespread_lines(
     drops = lookup(drops, copies.select("whole", "_copied"), "whole", copies.select("whole", "_rows"))
     drops = drops.filter(F.col("_copied").isNull() | (F.col("_total") - F.col("_chars") >= LEAST_LEFT * F.col("_total")))
     drops = drops.select(F.col("key").alias("_key"), F.col("whole").alias("_whole"), "_drops")
-    kept = F.filter(F.split(text, "\n"), lambda _, at: ~F.array_contains("_drops", at))
-    columns = [F.col(c) if c != text else F.when(F.col("_drops").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")).alias(text) for c in df.columns if c != "removed_lines"]
-    joined = df.join(drops, (F.col(key) == F.col("_key")) & (F.xxhash64(text) == F.col("_whole")), "left")
-    return joined.select(*columns, F.coalesce(F.size("_drops"), F.lit(0)).cast("long").alias("removed_lines"))
+    dropped = drops["_drops"]  # by table, since the rows may have columns of these names
+    joined = df.join(drops, (df[key] == drops["_key"]) & (F.xxhash64(df[text]) == drops["_whole"]), "left")
+    kept = F.array_join(F.filter(F.split(df[text], "\n"), lambda _, at: ~F.array_contains(dropped, at)), "\n")
+    columns = [df[c] if c != text else F.when(dropped.isNull(), df[text]).otherwise(kept).alias(text) for c in df.columns if c != "removed_lines"]
+    return joined.select(*columns, F.coalesce(F.size(dropped), F.lit(0)).cast("long").alias("removed_lines"))

@@ -29,7 +29,7 @@ SIGNS = (".", ",", "!", "?", "|", "#", "%", "&", "*", "$", "@", "/", "<", "{", "
 def _kinds() -> np.ndarray:
     """Kind of every code point: each of SIGNS, digit, capital, other letter, letter beyond ASCII, rest."""
     table = np.full(0x110000, len(SIGNS) + 4, np.uint8)
-    for code in range(0x32000):
+    for code in range(0x40000):
         sign = chr(code)
         if sign.isdigit():
             table[code] = len(SIGNS)

@@ -1,8 +1,9 @@
 """Toxicity by a weighted lexicon.
 
-Texts are folded first: lower case, look-alike letters of other alphabets and
-digits standing for letters become the letters they imitate, and everything
-else becomes a space.  A lexicon of word beginnings is then matched with one
+Texts are folded first: lower case, without accents and invisible signs;
+look-alike letters of other alphabets, full-width letters and digits standing
+for letters become the letters they imitate, and everything else becomes a
+space.  A lexicon of word beginnings and short words is then matched with one
 Aho-Corasick automaton; matches inside an exception phrase do not count.  The
 summed weights, alone and relative to the length of the text, give the score.
 
@@ -12,6 +13,8 @@ word beginnings that toxic texts hold far more often than others.
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,35 +27,69 @@ from pyspark.sql import functions as F
 
 from logsieve.llm.text import slices
 
-# Letters of other alphabets and signs, each followed by the Latin letter it imitates.
+# Letters of other alphabets, each followed by the Latin letter it imitates.
 LOOK_ALIKES = {
     "а": "a", "в": "b", "с": "c", "е": "e", "һ": "h", "і": "i", "ј": "j", "к": "k", "м": "m", "о": "o", "р": "p",
     "ѕ": "s", "т": "t", "у": "y", "х": "x", "α": "a", "ε": "e", "ι": "i", "κ": "k", "ν": "v", "ο": "o", "ρ": "p",
-    "τ": "t", "υ": "u", "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s",
+    "τ": "t", "υ": "u", "ı": "i",
 }
+# Digits and signs that stand for letters in words that hold a letter.
+STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 
 # Harmless phrases that hold an insulting word.
 EXCEPTIONS = ("trash can", "trash bag", "trash bin", "clown fish", "scum line")
 
-SHORTEST, LONGEST = 4, 9  # letters of a learnt word beginning
+SHORTEST, LONGEST = 4, 9  # letters of a learnt word beginning; shorter words are learnt whole
 LEAST_TEXTS = 6  # toxic texts that must hold it
 LEAST_WEIGHT = 2.5  # natural logarithm of how much more often toxic texts hold it
 MOST_ENTRIES = 5_000
 
 
 class _Folding(dict):
-    """Translation table: known signs as above, other letters as they are, the rest to a space."""
+    """Translation table: look-alikes as above, other letters and stand-ins as they are, the rest to a space.
 
-    def __missing__(self, code: int) -> int:
-        self[code] = code if chr(code).isalpha() else 32
+    Accents and invisible signs vanish, so they can't part a word.
+    """
+
+    def __missing__(self, code: int) -> int | None:
+        sign = chr(code)
+        if unicodedata.category(sign) in ("Mn", "Mc", "Me", "Cf"):
+            self[code] = None
+        else:
+            self[code] = code if sign.isalpha() or sign in STAND_INS else 32
         return self[code]
 
 
 _FOLDING = _Folding({ord(a): ord(b) for a, b in LOOK_ALIKES.items()})
+_WITH_STAND_INS = re.compile(r"(?<![^ ])[^ 013457@$]*+[013457@$][^ ]*")
+_STAND_INS = str.maketrans(STAND_INS)
+# Thai to Khmer, kana and ideographs: written without spaces between words.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U000323af]{2,}")
+
+
+def _letters_for_signs(word: re.Match) -> str:
+    spelt = word[0].translate(_STAND_INS)
+    return spelt if any(a == b for a, b in zip(word[0], spelt)) else " "
+
+
+def _pairs(run: re.Match) -> str:
+    return " " + " ".join(map("".join, zip(run[0], run[0][1:]))) + " "
 
 
 def fold(text: str | None) -> str:
-    return (text or "").lower().translate(_FOLDING)
+    """Words as they are meant to be read; writing without spaces becomes overlapping pairs of letters."""
+    text = text or ""
+    plain = text.isascii()
+    folded = (text if plain else unicodedata.normalize("NFKD", text)).lower().translate(_FOLDING)
+    folded = _WITH_STAND_INS.sub(_letters_for_signs, folded)
+    return folded if plain else _UNSPACED.sub(_pairs, folded)
+
+
+def entries_of(word: str) -> list[str]:
+    """What the lexicon may learn from a word: its beginnings, or a short word as a whole."""
+    if len(word) < SHORTEST:
+        return [f"{word} "]
+    return [word[:n] for n in range(SHORTEST, min(len(word), LONGEST) + 1)]
 
 
 @dataclass(frozen=True)
@@ -77,7 +114,7 @@ def matched_weight(machine: ahocorasick.Automaton, folded: str) -> float:
     """Summed weights in one folded text; of several entries that begin one word, the heaviest counts."""
     words: dict[int, float] = {}
     excepted: list[tuple[int, int]] = []
-    for end, (length, weight) in machine.iter(f" {folded}"):
+    for end, (length, weight) in machine.iter(f" {folded} "):
         start = end - length
         if weight is None:
             excepted.append((start, end))
@@ -103,7 +140,8 @@ def _fit(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 50) -> n
 def learn_lexicon(sample: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexicon:
     """A lexicon from a bounded sample of (text, label), where label 1 is toxic.
 
-    A sample without toxic or without clean texts gives an empty lexicon.
+    It keeps the MOST_ENTRIES entries that most toxic texts hold.  A sample
+    without toxic or without clean texts gives an empty lexicon.
     """
     sample = sample.checkpoint()
 
@@ -111,8 +149,7 @@ def learn_lexicon(sample: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS) -
         for batch in slices(batches, "text", 16 << 20):
             seen = (Counter(), Counter())
             for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
-                words = {w for w in fold(text).split() if len(w) >= SHORTEST}
-                seen[label == 1].update({w[:n] for w in words for n in range(SHORTEST, min(len(w), LONGEST) + 1)})
+                seen[label == 1].update({entry for word in set(fold(text).split()) for entry in entries_of(word)})
             entries = list(seen[0].keys() | seen[1].keys())
             counts = [pa.array([c[e] for e in entries], pa.int64()) for c in seen]
             yield pa.RecordBatch.from_arrays([pa.array(entries, pa.string()), *counts], names=["entry", "clean", "toxic"])

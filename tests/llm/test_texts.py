@@ -184,6 +184,28 @@ def test_toxicity_is_learnt_and_sees_through_disguise(spark):
     assert {k for k, v in found.items() if v >= 0.5} == {k for k, t in texts.items() if t and "grubb" in toxicity.fold(t)[:20]}
 
 
+def test_disguised_words_are_folded_and_numbers_are_not_words():
+    disguised = ["gr\u200bubble", "gr\u00fcbble", "gru\u0301bble", "\uff47\uff52\uff55\uff42\uff42\uff4c\uff45", "GRUBBL3"]
+    assert {toxicity.fold(word).strip() for word in disguised} == {"grubble"}
+    assert toxicity.fold("455 $500 1-3").strip() == ""
+
+
+def test_short_words_and_writing_without_spaces_are_learnt(spark):
+    rng = random.Random(6)
+    signs = [chr(0x4E00 + i) for i in range(200)]
+    rows = []
+    for i in range(400):  # "zog" and the signs U+5F00 U+5F01 stand for insults
+        spaced, toxic = i % 2 == 0, i % 4 < 2
+        parts = _words(40, i) if spaced else rng.choices(signs, k=60)
+        if toxic:
+            parts.insert(rng.randrange(len(parts)), "zog" if spaced else "\u5f00\u5f01")
+        rows.append((i, (" " if spaced else "").join(parts), int(toxic)))
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    lexicon = toxicity.learn_lexicon(labelled_sample(df.drop("toxic"), df.drop("text"), "toxic", F.col("doc_id") < 300))
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(df, lexicon).collect()}
+    assert all((scores[i] >= 0.5) == bool(toxic) for i, _, toxic in rows)
+
+
 def test_exception_phrases_do_not_count():
     machine = toxicity.Lexicon({"trash": 4.0}, ("trash can",), (0, 0, 0)).automaton()
     assert toxicity.matched_weight(machine, toxicity.fold("the trash can")) == 0
@@ -201,6 +223,10 @@ def test_language_of_pure_mixed_and_odd_texts(spark):
     got = {r.doc_id: r for r in language.identify_languages(odd, model).collect()}
     assert [got[i].lang_pred for i in range(3)] == ["und"] * 3
     assert set(got[3].languages) == {"aa", "bb"}
+    other = spark.createDataFrame([(0, a[0]), (1, "zyx wvu qqp rrs fgh jjx"), (2, "\U00031350\U00031351\U00031352" * 9), (3, None)], "doc_id long, text string")
+    got = {r.doc_id: r for r in language.identify_languages(other, model).collect()}
+    assert got[0].evidence > 100 and got[1].evidence < 0 and got[2].evidence < 0 and got[3].evidence == 0
+    assert got[2].lang_pred != "und"  # these are letters, though of no learnt language
 
 
 def test_quality_of_held_out_texts(spark):
