@@ -25,17 +25,27 @@ from logsieve.llm.toxicity import learn_lexicon, score_toxicity
 from logsieve.sources.workspace import checkpoint_root
 
 
+# Natural logarithm of how much likelier than its languages chance must make a text before it is rejected.
+# A few short words or names can't reach it.
+LEAST_EVIDENCE = -20.0
+
+
+def _whole_rows(docs: DataFrame) -> DataFrame:
+    """The text beside the whole row, whose columns then can't clash with those of an operator."""
+    return docs.select("text", F.struct("*").alias("row"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Reject documents with a toxicity of one half or more, learnt from the labels in the folder."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     lexicon = learn_lexicon(labelled_sample(docs, labels, "toxic", F.lit(True)))
-    return score_toxicity(docs, lexicon, docs.columns, score="_score").filter("_score < 0.5").select(docs.columns)
+    return score_toxicity(_whole_rows(docs), lexicon, ["row"]).filter("score < 0.5").select("row.*")
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Reject documents in which no language can be told, such as those without a letter."""
-    told = identify_languages(docs, learn_languages(docs), docs.columns, prefix="_")
-    return told.filter(F.col("_lang_pred") != UNKNOWN).select(docs.columns)
+    """Reject documents without a letter, and those that no mixture of the corpus's languages explains."""
+    told = identify_languages(_whole_rows(docs), learn_languages(docs), ["row"])
+    return told.filter((F.col("lang_pred") != UNKNOWN) & (F.col("evidence") >= LEAST_EVIDENCE)).select("row.*")
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
