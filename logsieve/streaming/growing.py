@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsieve.functions.columns import strip_one_cr
-from logsieve.operators.positions import BLOCK, with_block
+from logsieve.operators.positions import BLOCK, join_blocks, with_block
 from logsieve.operators.records import LOG_COLUMNS, builtin_text_loaders, decode_lines, known_objects, registry_of
 from logsieve.sources.store import LogStore
 from logsieve.streaming.catalog import table_stream
@@ -29,7 +29,7 @@ def take_lines(store: LogStore, lines: DataFrame, batch_id: int, folder: str) ->
     lines = lines.select("object_id", "line_no", strip_one_cr("line").alias("line")).filter("line <> ''")
     lines = with_block(lines, "line_no")
     blocks = lines.select("object_id", BLOCK).distinct().join(objects, "object_id")  # a large object is spread by its blocks
-    lines = lines.join(blocks, ["object_id", BLOCK])
+    lines = join_blocks(lines, blocks, "object_id")
     headed = lines.filter(F.col("loader").isin(registry.header_loaders()))
     first = headed.groupBy("object_id").agg(F.min("line_no").alias("line_no"))
     first.write.mode("overwrite").parquet(f"{folder}/first_lines/batch={batch_id}")
