@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from logsieve import open_store
 from logsieve.operators.positions import positions_within
+from logsieve.plans import reads
 
 
 def _plan(df) -> str:
@@ -14,3 +16,14 @@ def _plan(df) -> str:
 def test_ranked_rows_are_never_broadcast(spark):
     rows = spark.range(100).select((F.col("id") % 3).alias("object_id"), F.col("id").alias("line_no"))
     assert "BroadcastHashJoin" not in _plan(positions_within(rows, "object_id", "line_no"))
+
+
+def test_reads_leave_records_where_they_were_decoded(spark, small_store_dir):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(reads.serve_read_requests(open_store(spark, small_store_dir)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    assert "BroadcastHashJoin [object_id" in joins[0]
