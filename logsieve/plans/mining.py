@@ -42,11 +42,15 @@ SNIFF_MIN_SHARE = 0.9
 
 
 def _star_edges(pairs: DataFrame, value: str) -> DataFrame:
-    """Edges (src, dst) linking each object holding a value to the smallest holder."""
-    holders = pairs.select("object_id", value).distinct()
-    smallest = holders.groupBy(value).agg(F.min("object_id").alias("_root"))
+    """Edges (src, dst) linking each object holding a value to the smallest holder.
+
+    Values are told apart by their SHA-256, so that long ones take no more
+    memory than short ones; those that only one object holds are dropped early.
+    """
+    holders = pairs.select("object_id", F.unhex(F.sha2(value, 256)).alias("_value"))
+    smallest = holders.groupBy("_value").agg(F.min("object_id").alias("_root"), F.max("object_id").alias("_last"))
     return (
-        holders.join(smallest, value)
+        holders.join(smallest.filter(F.col("_root") < F.col("_last")), "_value")
         .filter(F.col("object_id") != F.col("_root"))
         .select(F.col("object_id").alias("src"), F.col("_root").alias("dst"))
     )

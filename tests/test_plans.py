@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from logsieve import open_store
 from logsieve.operators.positions import positions_within
-from logsieve.plans import reads
+from logsieve.plans import mining, reads
 
 
 def _plan(df) -> str:
@@ -27,3 +27,10 @@ def test_reads_leave_records_where_they_were_decoded(spark, small_store_dir):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     joins = [line for line in plan.splitlines() if "Join " in line]
     assert "BroadcastHashJoin [object_id" in joins[0]
+
+
+def test_copies_are_found_without_joining_lines(spark, small_store_dir, monkeypatch):
+    edges = []
+    monkeypatch.setattr(mining, "connected_components", lambda links: edges.append(links) or links.selectExpr("src AS object_id", "src AS group_id"))
+    mining.duplicate_object_groups(open_store(spark, small_store_dir))
+    assert "Join [line#" not in _plan(edges[0])
