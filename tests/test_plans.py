@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from logsieve import open_store
 from logsieve.operators.positions import positions_within
+from logsieve.operators.records import decode_lines, registry_of
 from logsieve.plans import mining, reads
 
 
@@ -34,3 +35,10 @@ def test_copies_are_found_without_joining_lines(spark, small_store_dir, monkeypa
     monkeypatch.setattr(mining, "connected_components", lambda links: edges.append(links) or links.selectExpr("src AS object_id", "src AS group_id"))
     mining.duplicate_object_groups(open_store(spark, small_store_dir))
     assert "Join [line#" not in _plan(edges[0])
+
+
+def test_a_filter_on_decoded_lines_does_not_decode_again(spark, small_store_dir):
+    store = open_store(spark, small_store_dir)
+    lines = store.lines.withColumn("loader", F.lit("json_line_log").substr(F.lit(1), F.length("line") + 20))
+    decoded = decode_lines(lines, registry_of(store))
+    assert _plan(decoded.filter(~F.col("malformed"))).count("parseJson") <= _plan(decoded).count("parseJson")
