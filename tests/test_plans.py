@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from logsieve import open_store
 from logsieve.operators.positions import positions_within
 from logsieve.operators.records import decode_lines, registry_of
-from logsieve.plans import mining, reads
+from logsieve.plans import mining, reads, reports
 
 
 def _plan(df) -> str:
@@ -42,3 +43,8 @@ def test_a_filter_on_decoded_lines_does_not_decode_again(spark, small_store_dir)
     lines = store.lines.withColumn("loader", F.lit("json_line_log").substr(F.lit(1), F.length("line") + 20))
     decoded = decode_lines(lines, registry_of(store))
     assert _plan(decoded.filter(~F.col("malformed"))).count("parseJson") <= _plan(decoded).count("parseJson")
+
+
+@pytest.mark.parametrize("query", [reports.action_id_collisions])
+def test_records_are_not_ranked_for_reports_without_positions(spark, small_store_dir, query):
+    assert "row_number" not in _plan(query(open_store(spark, small_store_dir)))
