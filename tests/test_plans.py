@@ -45,6 +45,6 @@ def test_a_filter_on_decoded_lines_does_not_decode_again(spark, small_store_dir)
     assert _plan(decoded.filter(~F.col("malformed"))).count("parseJson") <= _plan(decoded).count("parseJson")
 
 
-@pytest.mark.parametrize("query", [reports.action_id_collisions, reports.dedupe_log_records, reports.duplicate_log_records])
+@pytest.mark.parametrize("query", [reports.action_id_collisions, reports.dedupe_log_records, reports.duplicate_log_records, mining.log_template_mining])
 def test_records_are_not_ranked_for_reports_without_positions(spark, small_store_dir, query):
     assert "row_number" not in _plan(query(open_store(spark, small_store_dir)))
