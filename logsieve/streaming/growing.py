@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 
 from logsieve.functions.columns import strip_one_cr
 from logsieve.operators.positions import BLOCK, join_blocks, with_block
-from logsieve.operators.records import LOG_COLUMNS, builtin_text_loaders, decode_lines, known_objects, registry_of
+from logsieve.operators.records import (
+    LOG_COLUMNS,
+    builtin_text_loaders,
+    decode_lines,
+    is_small,
+    known_objects,
+    lines_in_place,
+    registry_of,
+)
 from logsieve.sources.store import LogStore
 from logsieve.streaming.catalog import table_stream
 from logsieve.streaming.state import stored_batches
@@ -27,10 +35,14 @@ def take_lines(store: LogStore, lines: DataFrame, batch_id: int, folder: str) ->
     registry = registry_of(store)
     objects = known_objects(store, registry).filter(F.col("loader").isin(builtin_text_loaders(registry))).select("object_id", "loader")
     lines = lines.select("object_id", "line_no", strip_one_cr("line").alias("line")).filter("line <> ''")
-    lines = with_block(lines, "line_no")
-    blocks = lines.select("object_id", BLOCK).distinct().join(objects, "object_id")  # a large object is spread by its blocks
-    lines = join_blocks(lines, blocks, "object_id")
-    headed = lines.filter(F.col("loader").isin(registry.header_loaders()))
+    header = F.col("loader").isin(registry.header_loaders())
+    if is_small(objects):
+        headed, lines = lines_in_place(lines, objects.filter(header)), lines_in_place(lines, objects)
+    else:
+        lines = with_block(lines, "line_no")
+        blocks = lines.select("object_id", BLOCK).distinct().join(objects, "object_id")  # a large object is spread by its blocks
+        lines = join_blocks(lines, blocks, "object_id")
+        headed = lines.filter(header)
     first = headed.groupBy("object_id").agg(F.min("line_no").alias("line_no"))
     first.write.mode("overwrite").parquet(f"{folder}/first_lines/batch={batch_id}")
     valid = decode_lines(lines, registry).filter(~F.col("malformed"))

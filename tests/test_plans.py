@@ -9,6 +9,7 @@ from logsieve import open_store
 from logsieve.operators.positions import positions_within
 from logsieve.operators.records import decode_lines, registry_of
 from logsieve.plans import mining, reads, reports
+from logsieve.streaming import growing
 
 
 def _plan(df) -> str:
@@ -48,3 +49,10 @@ def test_a_filter_on_decoded_lines_does_not_decode_again(spark, small_store_dir)
 @pytest.mark.parametrize("query", [reports.action_id_collisions, reports.dedupe_log_records, reports.duplicate_log_records, mining.log_template_mining])
 def test_records_are_not_ranked_for_reports_without_positions(spark, small_store_dir, query):
     assert "row_number" not in _plan(query(open_store(spark, small_store_dir)))
+
+
+def test_new_lines_are_decoded_where_they_are_read(spark, small_store_dir, tmp_path, monkeypatch):
+    store, decoded = open_store(spark, small_store_dir), []
+    monkeypatch.setattr(growing, "decode_lines", lambda lines, registry: decoded.append(lines) or decode_lines(lines, registry))
+    growing.take_lines(store, store.lines, 0, str(tmp_path))
+    assert "Exchange hashpartitioning" not in _plan(decoded[0])
