@@ -6,6 +6,10 @@ key -- one role, action or description holding a third of the rows -- is
 combined inside each task before anything is shuffled.  Windows only ever
 run over already-aggregated tables (days, roles, blocks), never over raw
 records of one group.
+
+Reports on whole records, which hardly ever repeat, would gain nothing from
+a partial aggregation.  They deal the records out by their values instead, to
+as many tasks as the size of the log asks for (``spread``).
 """
 
 from __future__ import annotations
@@ -16,10 +20,16 @@ from pyspark.sql import functions as F
 from logsieve.functions.columns import action_upper, event_ts, hour_of_time
 from logsieve.operators.catalog import resolve_read_type
 from logsieve.operators.positions import BLOCK
-from logsieve.operators.records import LOG_COLUMNS, decode_records, known_objects, registry_of
+from logsieve.operators.records import LOG_COLUMNS, decode_records, decode_values, known_objects, registry_of
 from logsieve.plans.ingest import ingest_store_logs, union_sources
 from logsieve.sources.store import LogStore
 
+# Records that a task compares whole; with their values they take about 100 MB.
+RECORDS_PER_TASK = 250_000
+
+# Slices in which the records of one action id are counted.
+ID_SLICES = 256
+
 STANDARD_ACTIONS = ("GET", "UPLOAD", "UPDATE", "REQUEST", "DELETE", "LOGIN")
 
 
@@ -29,6 +39,23 @@ def valid_records(store: LogStore) -> DataFrame:
     return decode_records(store, known_objects(store, registry), registry, policy="drop")
 
 
+def valid_values(store: LogStore) -> DataFrame:
+    """Well-formed records without their positions, for reports on what they say."""
+    registry = registry_of(store)
+    return decode_values(store, known_objects(store, registry), registry)
+
+
+def tasks_for(store: LogStore) -> int:
+    """How many tasks the store's records need for each to hold RECORDS_PER_TASK or fewer on average."""
+    records = store.lines.count() + store.rows.count()
+    return max(store.spark.sparkContext.defaultParallelism, -(-records // RECORDS_PER_TASK))
+
+
+def spread(store: LogStore, records: DataFrame, *columns: str) -> DataFrame:
+    """Records with equal columns brought together, in tasks that don't grow with the log."""
+    return records.repartition(tasks_for(store), *columns)
+
+
 def daily_role_action_counts(store: LogStore) -> DataFrame:
     """Actions per day and role across all formats, action case ignored (truncate policy)."""
     log = ingest_store_logs(store)
@@ -118,17 +145,29 @@ def object_time_ranges(store: LogStore) -> DataFrame:
 
 
 def action_id_collisions(store: LogStore) -> DataFrame:
-    """Action ids carried by two or more distinct record tuples."""
-    u = union_sources(store).filter(F.col("ActionID").isNotNull())
-    return (
-        u.groupBy("ActionID")
-        .agg(
-            F.count(F.lit(1)).alias("records"),
-            F.count_distinct(F.struct(*LOG_COLUMNS)).alias("distinct_records"),
-            F.count_distinct("object_id").alias("objects"),
-        )
-        .filter(F.col("distinct_records") >= 2)
+    """Action ids carried by two or more distinct record tuples.
+
+    Each record counts once by its values and once by its object.  Equal
+    values, and equal objects, of an id fall in the same one of ID_SLICES
+    slices, so a frequent id is counted in many tasks and its sums are added.
+    """
+    u = valid_values(store).filter(F.col("ActionID").isNotNull())
+    values = F.struct(*[c for c in LOG_COLUMNS if c != "ActionID"])
+    seen = u.withColumn("_by_values", F.explode(F.array(F.lit(True), F.lit(False)))).select(
+        "ActionID",
+        F.when(F.col("_by_values"), values).alias("_values"),
+        F.when(~F.col("_by_values"), F.col("object_id")).alias("_object"),
+    )
+    seen = seen.withColumn("_slice", F.pmod(F.xxhash64("_values", "_object"), F.lit(ID_SLICES)))
+    distinct = spread(store, seen, "ActionID", "_slice").groupBy("ActionID", "_slice", "_values", "_object").agg(F.count(F.lit(1)).alias("_n"))
+    by_values = F.col("_values").isNotNull()
+    slices = distinct.groupBy("ActionID", "_slice").agg(
+        F.sum(F.when(by_values, F.col("_n")).otherwise(0)).alias("records"),
+        F.count_if(by_values).alias("distinct_records"),
+        F.count("_object").alias("objects"),
     )
+    sums = [F.sum(c).alias(c) for c in ("records", "distinct_records", "objects")]
+    return spread(store, slices, "ActionID").groupBy("ActionID").agg(*sums).filter(F.col("distinct_records") >= 2)
 
 
 def daily_volume_anomalies(store: LogStore, days: int = 7, sigmas: float = 3.0) -> DataFrame:

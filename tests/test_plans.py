@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,3 +58,27 @@ def test_new_lines_are_decoded_where_they_are_read(spark, small_store_dir, tmp_p
     monkeypatch.setattr(growing, "decode_lines", lambda lines, registry: decoded.append(lines) or decode_lines(lines, registry))
     growing.take_lines(store, store.lines, 0, str(tmp_path))
     assert "Exchange hashpartitioning" not in _plan(decoded[0])
+
+
+def _grows_with_the_log(spark, folder, query, monkeypatch) -> bool:
+    """Whether the result comes in as many tasks as the log has hundreds of records, if a task may take a hundred."""
+    monkeypatch.setattr(reports, "RECORDS_PER_TASK", 100, raising=False)
+    store = open_store(spark, folder)
+    return query(store).rdd.getNumPartitions() >= (store.lines.count() + store.rows.count()) / 100 > 8
+
+
+def test_action_ids_are_compared_in_more_tasks_in_a_larger_log(spark, small_store_dir, monkeypatch):
+    assert _grows_with_the_log(spark, small_store_dir, reports.action_id_collisions, monkeypatch)
+
+
+
+
+
+def test_action_ids_count_each_value_and_object_once(spark, monkeypatch):
+    day = dt.date(2026, 3, 1)
+    made_up = [(i % 7, "space_log", day, None, "GET", "User", 1, str(i % 50)) for i in range(1000)]
+    made_up += [(9, "space_log", None, None, None, None, 2, None)] * 3 + [(8, "space_log", day, None, None, None, None, "x")]
+    records = spark.createDataFrame(made_up, "object_id long, loader string, Date date, Time string, Action string, Role string, ActionID int, Description string")
+    monkeypatch.setattr(reports, "valid_values", lambda store: records)
+    monkeypatch.setattr(reports, "tasks_for", lambda store: 5)
+    assert [tuple(r) for r in reports.action_id_collisions(None).collect()] == [(1, 1000, 50, 7)]
