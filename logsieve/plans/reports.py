@@ -116,7 +116,8 @@ def duplicate_log_records(store: LogStore) -> DataFrame:
 
 def dedupe_log_records(store: LogStore) -> DataFrame:
     """One row per distinct six-column tuple with the smallest object holding it."""
-    return union_sources(store).groupBy(*LOG_COLUMNS).agg(F.min("object_id").alias("first_object_id"))
+    u = spread(store, valid_values(store), *LOG_COLUMNS)
+    return u.groupBy(*LOG_COLUMNS).agg(F.min("object_id").alias("first_object_id"))
 
 
 def object_time_ranges(store: LogStore) -> DataFrame:

@@ -71,6 +71,9 @@ def test_action_ids_are_compared_in_more_tasks_in_a_larger_log(spark, small_stor
     assert _grows_with_the_log(spark, small_store_dir, reports.action_id_collisions, monkeypatch)
 
 
+def test_records_are_deduplicated_in_more_tasks_in_a_larger_log(spark, small_store_dir, monkeypatch):
+    assert _grows_with_the_log(spark, small_store_dir, reports.dedupe_log_records, monkeypatch)
+
 
 
 
