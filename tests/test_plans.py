@@ -75,6 +75,9 @@ def test_records_are_deduplicated_in_more_tasks_in_a_larger_log(spark, small_sto
     assert _grows_with_the_log(spark, small_store_dir, reports.dedupe_log_records, monkeypatch)
 
 
+def test_duplicates_are_counted_in_more_tasks_in_a_larger_log(spark, small_store_dir, monkeypatch):
+    assert _grows_with_the_log(spark, small_store_dir, reports.duplicate_log_records, monkeypatch)
+
 
 
 def test_action_ids_count_each_value_and_object_once(spark, monkeypatch):
