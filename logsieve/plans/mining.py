@@ -18,15 +18,16 @@ and message templates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsieve.functions.columns import tag_of_meta
 from logsieve.operators import components
 from logsieve.operators.catalog import object_tags, resolve_read_type
 from logsieve.operators.fit import text_fit
-from logsieve.operators.records import positioned_lines, registry_of
-from logsieve.plans.ingest import union_sources
+from logsieve.operators.records import decode_values, known_objects, positioned_lines, registry_of
 from logsieve.sources.store import LogStore
 
 # Header line of comma_log objects; it says nothing about shared content.
@@ -185,30 +186,40 @@ def write_suggestions(store: LogStore, suggestions: DataFrame, path: str) -> Dat
 # Message templates
 # --------------------------------------------------------------------------- #
 
-# Variable parts of a description, masked in this order.
+# Variable parts of a description, masked in this order.  Each pattern comes with
+# signs of which one is in all that it matches; the search for them is far cheaper.
 TEMPLATE_MASKS = (
-    (r"[\w.+-]+@[\w-]+(\.[\w-]+)+", "<EMAIL>"),
-    (r"\b\d{1,3}(\.\d{1,3}){3}\b", "<IP>"),
-    (r"\b[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\b", "<UUID>"),
-    (r"\b0[xX][0-9a-fA-F]+\b|\b[0-9a-fA-F]*[0-9][0-9a-fA-F]*[a-fA-F][0-9a-fA-F]*\b", "<HEX>"),
-    (r"\"[^\"]*\"|'[^']*'", "<STR>"),
-    (r"[+-]?\b\d+([.,:/-]\d+)*\b", "<NUM>"),
-    (r"\s+", " "),
+    ("@", r"[\w.+-]+@[\w-]+(\.[\w-]+)+", "<EMAIL>"),
+    (".", r"\b\d{1,3}(\.\d{1,3}){3}\b", "<IP>"),
+    ("-", r"\b[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\b", "<UUID>"),
+    ("", r"\b(?=[0-9a-fA-F])(?:0[xX][0-9a-fA-F]+|[0-9a-fA-F]*[0-9][0-9a-fA-F]*[a-fA-F][0-9a-fA-F]*)\b", "<HEX>"),
+    ("\"'", r"\"[^\"]*\"|'[^']*'", "<STR>"),
+    ("", r"(?=[+\-0-9])[+-]?\b\d+([.,:/-]\d+)*\b", "<NUM>"),
+    ("\t\n\x0b\f\r", r"\s", " "),
 )
 
 
-def template_of(description) -> F.Column:
-    out = description
-    for pattern, token in TEMPLATE_MASKS:
-        out = F.regexp_replace(out, pattern, token)
-    return F.trim(out)
+def with_template(log: DataFrame) -> DataFrame:
+    """Add the template of each Description.
+
+    Every mask is a column of its own, as it refers to the text more than once.
+    """
+    log = log.withColumn("template", F.col("Description"))
+    text = F.col("template")
+    for signs, pattern, token in TEMPLATE_MASKS:
+        masked = F.regexp_replace(text, pattern, token)
+        if signs:
+            masked = F.when(reduce(Column.__or__, [text.contains(sign) for sign in signs]), masked).otherwise(text)
+        log = log.withColumn("template", masked)
+    spaced = F.when(text.contains("  "), F.regexp_replace(text, " {2,}", " ")).otherwise(text)
+    return log.withColumn("template", spaced).withColumn("template", F.trim(text))
 
 
 def log_template_mining(store: LogStore) -> DataFrame:
     """Records per message template of the valid log's descriptions."""
-    log = union_sources(store).filter(F.col("Description").isNotNull())
-    masked = log.select("loader", "Description", template_of(F.col("Description")).alias("template"))
-    return masked.groupBy("template").agg(
+    registry = registry_of(store)
+    log = decode_values(store, known_objects(store, registry), registry).filter(F.col("Description").isNotNull())
+    return with_template(log.select("loader", "Description")).groupBy("template").agg(
         F.count(F.lit(1)).alias("records"),
         F.approx_count_distinct("Description").alias("approx_distinct_descriptions"),
         F.min("Description").alias("example"),

@@ -127,3 +127,18 @@ def test_suggestions_agree_with_sniffing(spark, request, store_fixture):
         checked += 1
         agree += row["suggested_loader"] == want
     assert checked == 0 or agree / checked >= 0.95
+
+
+def test_templates_mask_the_variable_parts_of_descriptions(spark):
+    made_up = {
+        "mail a.b+c@mail.example.org now": "mail <EMAIL> now",
+        "from 10.0.0.7:80 to v1.2": "from <IP>:<NUM> to v1.<NUM>",
+        "id abcdefab-abcd-abcd-abcd-abcdefabcdef": "id <UUID>",
+        "at 0xFF and 12ab, not abc": "at <HEX> and <HEX>, not abc",
+        "say \"fast path\" or 'slow'": "say <STR> or <STR>",
+        "took -5 of 1,000.5 s": "took <NUM> of <NUM> s",
+        " a \t b\r\nc  d\fe ": "a b c d e",
+        "": "",
+    }
+    rows = mining.with_template(spark.createDataFrame([(text,) for text in made_up], "Description string")).collect()
+    assert {r.Description: r.template for r in rows} == made_up

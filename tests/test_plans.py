@@ -79,6 +79,9 @@ def test_duplicates_are_counted_in_more_tasks_in_a_larger_log(spark, small_store
     assert _grows_with_the_log(spark, small_store_dir, reports.duplicate_log_records, monkeypatch)
 
 
+def test_templates_are_mined_where_lines_are_read(spark, small_store_dir):
+    assert "ShuffledHashJoin" not in _plan(mining.log_template_mining(open_store(spark, small_store_dir)))
+
 
 def test_action_ids_count_each_value_and_object_once(spark, monkeypatch):
     day = dt.date(2026, 3, 1)
