@@ -247,7 +247,8 @@ class LogArchives(LogStore):
         self._lines = unpacked.filter("line_no >= 0")
         files = unpacked.filter("line_no < 0").select("object_id", F.floor(F.col("object_id") / ARCHIVE_FILES).alias("archive_id"), F.col("line").alias("file"))
         unknown = (F.lit(None).cast(kind).alias(name) for name, kind in (("size_bytes", "long"), ("etag", "string"), ("modified_at", "timestamp_ntz")))
-        self._objects = files.join(archives, "archive_id").select("object_id", "bucket", F.concat_ws("/", "key", "file").alias("key"), *unknown, _meta(), "file")
+        objects = files.join(archives, "archive_id").select("object_id", "bucket", F.concat_ws("/", "key", "file").alias("key"), *unknown, _meta(), "file")
+        self._objects = objects.checkpoint()  # one row for each file; else every use would read all lines again
 
     def table(self, name: str) -> DataFrame:
         raise ValueError(f"a store of archives has no table {name!r}")

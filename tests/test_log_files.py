@@ -146,6 +146,7 @@ def test_archives_are_opened_as_streams(spark, tmp_path, loaders):
         store = open_log_archives(spark, manifest, loaders, options_for(tmp_path), str(tmp_path / "work"))
     finally:
         unregister_archive(".lines.gz")
+    assert store.lines.inputFiles() and not store.objects.inputFiles()  # the listing is not read from the stored lines
     records = ingest.union_sources(store).join(store.objects.select("object_id", "key"), "object_id")
     per_file = records.groupBy("key").agg(F.count("*").alias("rows"), F.min("row_index").alias("least"))
     counts = {r.key: (r.rows, r.least) for r in per_file.collect()}
