Decode the log once for each batch of the hourly counts

Symptom: windowed_action_counts_stream read the text lines five times and decoded every record twice.
Evidence: truncation looks for the first malformed record of each object and then returns the records before it; each step decoded the log on its own.
Fix: a batch keeps its selection and its decoded records on the executors' disks, with only the columns that are counted, and truncates those.
Effect: at 1 GB of input CPU 572 -> 536 s, shuffle 2.46 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 1.55 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 404 -> 110 MB; at 6 GB of input CPU 1998 -> 1561 s, shuffle 14.67 -> 7.42 GB, spill 0.00 -> 0.00 GB, read 18.38 -> 9.17 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 404 -> 304 MB; with hot keys, at 1 GB of input CPU 597 -> 544 s, shuffle 2.46 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 1.55 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 404 -> 110 MB.

@@ -17,11 +17,13 @@ a failure replaces its own folder, so nothing is counted twice.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.functions.columns import action_upper, event_ts, tag_of_meta
-from logsieve.operators.records import decode_records, registry_of
+from logsieve.operators.positions import BLOCK
+from logsieve.operators.records import decode_records, registry_of, truncate_records
 from logsieve.sources.store import LogStore
 from logsieve.streaming.catalog import table_stream
 from logsieve.streaming.state import stored_batches
@@ -74,16 +76,18 @@ def action_count_windows(store: LogStore, state_dir: str, files_per_batch: int |
             F.col("loader").isin(registry.names)
         )
         before = stored_batches(spark, counted, "object_id long", batch_id)
-        sel = sel.dropDuplicates(["object_id"]).join(before, "object_id", "left_anti")
+        sel = sel.dropDuplicates(["object_id"]).join(before, "object_id", "left_anti").persist(StorageLevel.DISK_ONLY)
         sel.select("object_id").write.mode("overwrite").parquet(f"{counted}/batch={batch_id}")
-        recs = decode_records(store, sel, registry, policy="truncate")
-        ts = event_ts("Date", "Time")
-        part = (
-            recs.filter(ts.isNotNull())
-            .groupBy(F.date_trunc("hour", ts).alias("window_start"), action_upper("Action").alias("Action"), "Role")
-            .agg(F.count(F.lit(1)).alias("records"))
-        )
+        hour = F.date_trunc("hour", event_ts("Date", "Time")).alias("window_start")
+        recs = decode_records(store, sel, registry, policy="keep")
+        recs = recs.select("object_id", BLOCK, "seq", "malformed", hour, action_upper("Action").alias("Action"), "Role")
+        recs = recs.persist(StorageLevel.DISK_ONLY)  # truncation looks at all records before it returns any
+        recs.count()  # decodes them; the readers below start together and would each do so
+        kept = truncate_records(recs, recs.select("object_id", BLOCK).distinct()).filter("window_start is not null")
+        part = kept.groupBy("window_start", "Action", "Role").agg(F.count(F.lit(1)).alias("records"))
         part.write.mode("overwrite").parquet(f"{partials}/batch={batch_id}")
+        recs.unpersist()
+        sel.unpersist()
 
     query = (
         table_stream(spark, f"{store.base}/store_objects.parquet", files_per_batch, store.options)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from logsieve import open_store
+from logsieve.functions.columns import event_ts
 from logsieve.plans import daily_report, ingest, reports
 from logsieve.plans.history import object_version_history
 from logsieve.plans.retag import retag_dry_run
@@ -145,3 +146,24 @@ def test_an_object_listed_again_is_counted_once(spark, small_store_dir, tmp_path
         os.symlink(f"{small_store_dir}/{name}.parquet", tmp_path / f"again/{name}.parquet")
     again = action_count_windows(open_store(spark, str(tmp_path / "again")), str(tmp_path / "state"), files_per_batch=1)
     assert want and {tuple(r) for r in again.collect()} == want
+
+
+@pytest.mark.parametrize("store_fixture", ["small_store_dir", "odd_store_dir"])
+def test_hourly_counts_are_those_of_the_log_and_decode_it_once(spark, request, store_fixture, tmp_path):
+    store = open_store(spark, request.getfixturevalue(store_fixture))
+    want = {}
+    for r in ingest.ingest_store_logs(store).withColumn("_hour", F.date_trunc("hour", event_ts())).filter("_hour is not null").collect():
+        records, roles = want.setdefault((r["_hour"], None if r.Action is None else r.Action.upper()), ([], set()))
+        records.append(r.row_index)
+        roles |= {r.Role} - {None}
+    lines, read = store.lines, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    store.lines = lines.mapInArrow(counted, lines.schema)
+    got = {(r.window_start, r.Action): (r.records, r.distinct_roles) for r in action_count_windows(store, str(tmp_path)).collect()}
+    assert got == {k: (len(records), len(roles)) for k, (records, roles) in want.items()}
+    assert 0 < read.value <= 2 * lines.count()  # once for positions, once for content
