@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from logsieve import open_store
 from logsieve.operators.catalog import validate_objects
@@ -150,3 +151,35 @@ def test_prefixes_select_neighbouring_keys(spark):
         want |= {(r.request_id, position, i) for position, (_, i) in enumerate(hits)}
     got = match_prefixes(objects, requests).select("request_id", "position", "object_id").collect()
     assert len(got) == len(want) and set(map(tuple, got)) == want
+
+
+def exchanged_rows(df) -> int:
+    """Rows that a query, which has run, sent between its tasks."""
+    counters = {"ShuffleExchangeExec": "shuffleRecordsWritten", "BroadcastExchangeExec": "numOutputRows"}
+    wrapped = {"AdaptiveSparkPlanExec": "executedPlan", "ShuffleQueryStageExec": "plan", "BroadcastQueryStageExec": "plan", "ResultQueryStageExec": "plan"}
+
+    def count(node) -> int:
+        kind = node.getClass().getSimpleName()
+        below = [getattr(node, wrapped[kind])()] if kind in wrapped else [node.children().apply(i) for i in range(node.children().size())]
+        return sum(map(count, below)) + (node.metrics().apply(counters[kind]).value() if kind in counters else 0)
+
+    return count(df._jdf.queryExecution().executedPlan())
+
+
+def test_matches_are_not_sent_between_tasks(spark):
+    """Made-up keys; every request selects all of them."""
+    objects = spark.range(2000).select(F.col("id").alias("object_id"), F.lit("b").alias("bucket"), F.format_string("k%04d", "id").alias("key"))
+    requests = spark.range(50).select(F.col("id").alias("request_id"), F.lit("b").alias("bucket"), F.lit("k").alias("prefix"))
+    matches = match_prefixes(objects, requests)
+    assert len(matches.collect()) == 100_000
+    assert exchanged_rows(matches) < 10_000
+
+
+def test_requests_without_a_match_are_kept_on_demand(spark):
+    """Made-up requests: one comes twice, one has no id and one no path."""
+    objects = spark.createDataFrame([(1, "b", "a/1"), (2, "b", "a/2"), (3, "c", "a/1")], "object_id long, bucket string, key string")
+    asked = [(1, "b", "a/"), (2, "b", "z"), (3, "b", "a/2"), (3, "b", "a/2"), (None, "b", "a/"), (4, None, None), (5, "none", "")]
+    requests = spark.createDataFrame([(*r, "kept") for r in asked], "request_id long, bucket string, prefix string, note string")
+    rows = match_prefixes(objects, requests, unmatched=True).select("request_id", "bucket", "prefix", "note", "position", "object_id", "key").collect()
+    hits = {(1, "b", "a/"): [(0, 1, "a/1"), (1, 2, "a/2")], (3, "b", "a/2"): [(0, 2, "a/2")]}
+    assert Counter(map(tuple, rows)) == Counter((*r, "kept", *hit) for r in asked for hit in hits.get(r, [(None, None, None)]))
